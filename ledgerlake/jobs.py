@@ -7,9 +7,15 @@ result DataFrame without running it; the caller writes or collects it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import dimensions, ledgers, reports, statements, treasury
+from ledgerlake.plans import (
+    cell_functions, dimensions, grid_views, landing, ledgers, registry, reports, statements,
+    treasury,
+)
+from ledgerlake.sources import workbooks
 from ledgerlake.sources.archive import Inputs
 
 
@@ -135,3 +141,189 @@ def extract_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cut_at_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     return treasury.cut_rows(_in(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Run parameters of the scheduled run these jobs describe. The clock, run id
+# and dates are arguments of the library functions; these are the values the
+# folder-level jobs use so their results are reproducible.
+RUN_CLOCK = dt.datetime(2026, 7, 10, 0, 0, 0)
+RUN_ID = "scheduled__2026-07-10T00:00:00"
+AS_OF_DATE = dt.date(2026, 7, 10)
+ROLLBACK_DATE = dt.date(2026, 3, 31)
+
+
+# cell functions
+def clean_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cell_functions.clean_codes(_in(spark, data_dir))
+
+
+def normalize_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cell_functions.normalized_names(_in(spark, data_dir))
+
+
+def map_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cell_functions.aliases(_in(spark, data_dir))
+
+
+def classify_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cell_functions.categories(_in(spark, data_dir))
+
+
+def heading_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cell_functions.heading_values(_in(spark, data_dir))
+
+
+def parse_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cell_functions.rates(_in(spark, data_dir))
+
+
+def parse_mixed_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cell_functions.mixed_dates(_in(spark, data_dir))
+
+
+def parse_period_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cell_functions.period_texts(_in(spark, data_dir))
+
+
+def indicator_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cell_functions.indicator_codes(_in(spark, data_dir))
+
+
+def cast_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cell_functions.typed_values(_in(spark, data_dir))
+
+
+def embedded_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cell_functions.account_numbers(_in(spark, data_dir))
+
+
+# registry
+def latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.latest_batch(_in(spark, data_dir))
+
+
+def batch_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.batch_history(_in(spark, data_dir))
+
+
+def batch_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.batch_as_of(_in(spark, data_dir), AS_OF_DATE)
+
+
+def batch_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.batch_status(_in(spark, data_dir))
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.run_summary(_in(spark, data_dir))
+
+
+def expire_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.expire_batches(_in(spark, data_dir))
+
+
+def extract_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.extract_window(_in(spark, data_dir), RUN_CLOCK.date())
+
+
+# landing
+def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.landing_scan(_in(spark, data_dir).landed_files)
+
+
+def fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.fingerprint(_in(spark, data_dir).landed_files)
+
+
+def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.route_files(_in(spark, data_dir).landed_files)
+
+
+def changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _in(spark, data_dir)
+    return landing.changed_files(i.landed_files, i.batches)
+
+
+def make_batch_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _in(spark, data_dir)
+    routed = landing.route_files(i.landed_files).join(
+        landing.fingerprint(i.landed_files), "path")
+    return landing.make_batch_id(routed, RUN_CLOCK, RUN_ID).select(
+        "path", "file_id", "stem", "batch_id")
+
+
+def register_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _in(spark, data_dir)
+    return landing.register_batches(i.landed_files, i.batches, RUN_CLOCK, RUN_ID)
+
+
+def archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _in(spark, data_dir)
+    reg = landing.register_batches(i.landed_files, i.batches, RUN_CLOCK, RUN_ID)
+    return landing.archive_raw(i.landed_files, reg, RUN_CLOCK)
+
+
+def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.read_workbooks(_in(spark, data_dir).landed_files)
+
+
+# grid views
+def select_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_views.select_sheet(_in(spark, data_dir))
+
+
+def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_views.promote_header(_in(spark, data_dir))
+
+
+def flatten_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_views.flatten_header(_in(spark, data_dir))
+
+
+def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_views.null_tokens(_in(spark, data_dir))
+
+
+def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_views.drop_blank_rows(_in(spark, data_dir))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_views.preview_rows(_in(spark, data_dir))
+
+
+def fill_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_views.fill_down(_in(spark, data_dir))
+
+
+def map_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_views.map_fields(_in(spark, data_dir))
+
+
+def report_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_views.report_date(_in(spark, data_dir))
+
+
+def last_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_views.last_per_key(_in(spark, data_dir))
+
+
+def dedup_prefer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_views.dedup_prefer(_in(spark, data_dir))
+
+
+def preferred_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_views.preferred_lookup(_in(spark, data_dir))
+
+
+def normalized_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_views.normalized_lookup(_in(spark, data_dir))
+
+
+def outline_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_views.outline_level(_in(spark, data_dir))
+
+
+def build_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_views.build_hierarchy(_in(spark, data_dir))
