@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import (
     cell_functions, dimensions, grid_views, landing, ledgers, registry, reports, statements,
-    treasury,
+    treasury, validation,
 )
 from ledgerlake.sources import workbooks
 from ledgerlake.sources.archive import Inputs
@@ -327,3 +327,33 @@ def outline_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_views.build_hierarchy(_in(spark, data_dir))
+
+
+# checks before loading
+def validate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.validate_headers(_in(spark, data_dir))
+
+
+def dry_run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.dry_run_profile(_in(spark, data_dir))
+
+
+def union_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.union_sheets(_in(spark, data_dir))
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.check_constraints(_in(spark, data_dir))
+
+
+# lineage, ids and bounds
+def stamp_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.stamp_loan_lineage(_in(spark, data_dir), RUN_CLOCK)
+
+
+def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.surrogate_key(_in(spark, data_dir))
+
+
+def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.period_bounds(_in(spark, data_dir))

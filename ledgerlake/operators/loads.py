@@ -124,8 +124,7 @@ def load_overwrite(target: DataFrame, batch: DataFrame, order: Sequence[str],
     if _empty(batch):
         return target
     start = F.lit(0).cast("bigint") if restart else max_id(target, id_col)
-    return _with_ids(batch, start, order, id_col).select(*target.columns) \
-        if set(target.columns) <= set(batch.columns) | {id_col} else _with_ids(batch, start, order, id_col)
+    return _with_ids(batch, start, order, id_col)
 
 
 def load_append(target: DataFrame, batch: DataFrame, order: Sequence[str],

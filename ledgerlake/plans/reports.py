@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.loads import replay_in_order
+from ledgerlake.operators.loads import assign_ids, replay_in_order
 from ledgerlake.plans.ledgers import CASHFLOW_COLUMNS, fact_cashflow
 from ledgerlake.sources.archive import Inputs, unit_of_path
 
@@ -36,6 +36,40 @@ def replay_batches_in_order(inputs: Inputs) -> DataFrame:
     return loaded_cashflow(inputs).select(*CASHFLOW_COLUMNS, *LINEAGE)
 
 
+def stamp_loan_lineage(inputs: Inputs, clock) -> DataFrame:
+    """Lineage of every loan-table row: batch, source file and load time."""
+    from ledgerlake.plans.treasury import fact_loan
+    return fact_loan(inputs).withColumn("_loaded_at", F.lit(clock).cast("timestamp_ntz")) \
+        .select("_batch_id", "ID", "_source_file", "_loaded_at")
+
+
+def surrogate_key(inputs: Inputs, stored_max: int = 0) -> DataFrame:
+    """Table-wide ``_id`` of the loaded ledger lines in insert order (batch
+    creation time, batch id, sheet, line id), continuing after
+    ``stored_max``: gap-free, unique and increasing."""
+    rows = fact_cashflow(inputs, statuses=("loaded",)).select("_batch_id", "sheet_index", "ID")
+    order = batch_order(inputs, "fact_cashflow").select("_batch_id", "created_at")
+    rows = rows.join(order, "_batch_id")
+    ided = assign_ids(rows, stored_max, group=["_batch_id", "sheet_index"],
+                      group_order=["created_at", "_batch_id", "sheet_index"], row_order=["ID"])
+    return ided.select("_batch_id", "sheet_index", "ID", "_id")
+
+
+def period_bounds(inputs: Inputs) -> DataFrame:
+    """Date range of every dated batch over the outputs of the dated jobs."""
+    from ledgerlake.plans import ledgers, statements
+    from ledgerlake.operators.loads import period_bounds as bounds
+    tables = [ledgers.fact_inventory_outward(inputs), ledgers.fact_inventory_inward(inputs),
+              ledgers.fact_inventory_balance(inputs), fact_cashflow(inputs),
+              statements.fact_income_statement(inputs), statements.fact_balance_sheet(inputs),
+              ledgers.fact_accounts_receivable(inputs), ledgers.fact_accounts_payable(inputs)]
+    parts = [bounds(t) for t in tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def account_month_totals(inputs: Inputs) -> DataFrame:
     """Debits, credits and line counts per unit, account and month over the
     loaded account-ledger table. Rows without a posting date or account are
