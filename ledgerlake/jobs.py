@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import (
     cell_functions, dimensions, grid_views, landing, ledgers, registry, reports, statements,
-    treasury, validation,
+    ingest, treasury, validation,
 )
 from ledgerlake.sources import workbooks
 from ledgerlake.sources.archive import Inputs
@@ -357,3 +357,14 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.period_bounds(_in(spark, data_dir))
+
+
+# the scheduled run and rollback
+def ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _in(spark, data_dir)
+    result, _, _ = ingest.ingest_landing(spark, i.landed_files, i.batches, RUN_CLOCK, RUN_ID)
+    return result
+
+
+def rollback_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.rollback_to_date(_in(spark, data_dir), ROLLBACK_DATE)

@@ -53,6 +53,20 @@ class Inputs:
         return self.table("extract_bookmarks")
 
 
+class FrameInputs(Inputs):
+    """Inputs given as DataFrames (for example a freshly decoded grid and
+    the registry rows of a run) instead of a data folder."""
+
+    def __init__(self, spark: SparkSession, **frames: DataFrame):
+        super().__init__(spark, "")
+        self._frames = frames
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            raise KeyError(f"no {name} frame given")
+        return self._frames[name]
+
+
 def base_name(path_col) -> F.Column:
     """Text after the last ``/``."""
     c = F.col(path_col) if isinstance(path_col, str) else path_col
