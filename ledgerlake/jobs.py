@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import (
     cell_functions, dimensions, grid_views, landing, ledgers, registry, reports, statements,
-    ingest, treasury, validation,
+    ingest, transforms, treasury, validation,
 )
 from ledgerlake.sources import workbooks
 from ledgerlake.sources.archive import Inputs
@@ -81,6 +81,15 @@ def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.unmatched_keys(_in(spark, data_dir))
 
 
+def custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bank-account lists read through the named hook
+    ``bank_code_by_name``, which looks bank codes up in the loaded bank
+    lists between mapping and casting."""
+    return transforms.read_feed_with_hook(_in(spark, data_dir), "dim_account_number",
+                                          "bank_code_by_name",
+                                          ("Account_Bank", "Bank_Name", "Bank_Code"))
+
+
 def dim_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_warehouse(_in(spark, data_dir))
 
