@@ -130,3 +130,63 @@ def advance_bookmarks(bookmarks: DataFrame, windows: DataFrame, succeeded: DataF
         F.coalesce(F.col("_next"), F.col("bookmark_date")).alias("bookmark_date"),
         F.when(F.col("_next").isNotNull(), F.lit(clock).cast("timestamp_ntz"))
         .otherwise(F.col("updated_at")).alias("updated_at"))
+
+
+# The same registry reports stated in SQL over the stored tables (views
+# named like the tables), used to check the DataFrame jobs above.
+LATEST_BATCH_SQL = """
+SELECT unit_code, id, file_id, batch_id, minio_path, md5, file_date, status, created_at, updated_at
+FROM (SELECT *, split_part(minio_path, '/', 2) AS unit_code,
+             row_number() OVER (PARTITION BY split_part(minio_path, '/', 2), file_id
+                                ORDER BY created_at DESC, batch_id DESC) AS rk
+      FROM batches)
+WHERE rk = 1
+"""
+
+BATCH_HISTORY_SQL = """
+SELECT unit_code, rk AS rank, id, file_id, batch_id, minio_path, md5, file_date, status,
+       created_at, updated_at
+FROM (SELECT *, split_part(minio_path, '/', 2) AS unit_code,
+             row_number() OVER (PARTITION BY split_part(minio_path, '/', 2), file_id
+                                ORDER BY created_at DESC, batch_id DESC) AS rk
+      FROM batches)
+WHERE rk <= 20
+"""
+
+BATCH_STATUS_SQL = """
+WITH latest AS (
+  SELECT batch_id, status, rows_loaded
+  FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, sheet_name
+                                     ORDER BY updated_at DESC, id DESC) AS rk
+        FROM sheet_status)
+  WHERE rk = 1)
+SELECT batch_id,
+       CASE WHEN count(*) FILTER (WHERE status = 'failed') > 0 THEN 'failed' ELSE 'loaded' END
+         AS status,
+       count(*) AS sheets,
+       count(*) FILTER (WHERE status = 'failed') AS failed_sheets,
+       coalesce(sum(CASE WHEN status = 'loaded' THEN rows_loaded END), 0) AS rows_loaded
+FROM latest
+GROUP BY batch_id
+"""
+
+RUN_SUMMARY_SQL = """
+SELECT CAST(started_at AS DATE) AS day,
+       count(*) FILTER (WHERE status = 'success') AS loads_ok,
+       count(*) FILTER (WHERE status = 'error') AS loads_failed,
+       count(DISTINCT batch_id) AS batches,
+       coalesce(sum(CASE WHEN status = 'success' THEN rows_loaded END), 0) AS rows_loaded,
+       coalesce(list_sort(list_distinct(list(file_id) FILTER (WHERE status = 'error'))), [])
+         AS failed_feeds
+FROM load_log
+GROUP BY CAST(started_at AS DATE)
+"""
+
+EXPIRE_BATCHES_SQL = """
+SELECT batch_id, unit_code, file_id, created_at
+FROM (SELECT *, split_part(minio_path, '/', 2) AS unit_code,
+             row_number() OVER (PARTITION BY split_part(minio_path, '/', 2), file_id
+                                ORDER BY created_at DESC, batch_id DESC) AS rk
+      FROM batches)
+WHERE rk > 12
+"""
