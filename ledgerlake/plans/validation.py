@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, BooleanType, IntegerType, StringType, StructField, StructType,
 )
 
 from ledgerlake.functions.cast import numeric_shape, strip
-from ledgerlake.operators.grid import SHEET_KEY, header_row_names, two_row_names
+from ledgerlake.operators.grid import SHEET_KEY, header_row_names, null_token, two_row_names
 from ledgerlake.plans import dimensions, ledgers, statements, treasury
 from ledgerlake.plans.feeds import FEEDS
 from ledgerlake.sources.archive import Inputs
@@ -207,33 +207,75 @@ def _limit_violation(text, declared: str):
     return F.lit(False)
 
 
+_LIMIT_SCHEMA = StructType([
+    StructField("file_id", StringType()), StructField("spec_no", IntegerType()),
+    StructField("field_no", IntegerType()), StructField("source", StringType()),
+    StructField("column", StringType()), StructField("max_len", IntegerType()),
+    StructField("int_digits", IntegerType()), StructField("data_start", IntegerType()),
+])
+
+
+def limit_table(spark) -> DataFrame:
+    """One row per mapped field that declares a limit: ``max_len`` for
+    ``varchar(n)``, ``int_digits`` (p - s) for ``numeric(p,s)`` (a small,
+    fixed table)."""
+    rows = []
+    for f in FEEDS:
+        for n, spec in enumerate(f.sheets):
+            for i, fld in enumerate(spec.fields):
+                t = fld.declared.lower()
+                max_len = int(t[t.index("(") + 1:t.index(")")]) if t.startswith("varchar") else None
+                digits = None
+                if t.startswith("numeric") and "(" in t:
+                    p, sc = numeric_shape(t)
+                    digits = p - sc
+                if max_len is not None or digits is not None:
+                    rows.append((f.file_id, n, i, fld.source, fld.column, max_len, digits,
+                                 spec.data_start))
+    return spark.createDataFrame(rows, _LIMIT_SCHEMA)
+
+
+def _breaks(text: Column, field: Column) -> Column:
+    """Whether a cell's text breaks its field's declared limit: more than
+    ``max_len`` characters, or a numeric value with more than
+    ``int_digits`` integer digits (leading zeros do not count)."""
+    t = strip(text)
+    numeric = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
+    digits = F.length(F.regexp_extract(t, r"^[+-]?0*([0-9]*)", 1))
+    too_long = F.coalesce(F.length(text) > field["max_len"], F.lit(False))
+    too_wide = F.coalesce(numeric & (digits > field["int_digits"]), F.lit(False))
+    return too_long | too_wide
+
+
 def check_constraints(inputs: Inputs) -> DataFrame:
     """Sheet loads whose rows break a declared text length or numeric
     precision: number of offending cells and the first offending column in
     declared order. Checked on the mapped cell text before casting, since a
-    lenient cast would turn an overflow into null."""
-    from ledgerlake.plans.reading import read_feed
-    parts = []
-    order: dict[str, int] = {}
-    for f in FEEDS:
-        for n, spec in enumerate(f.sheets):
-            if not spec.fields:
-                continue
-            flags = [(fld.column, _limit_violation(F.col(fld.column), fld.declared))
-                     for fld in spec.fields]
-            for i, fld in enumerate(spec.fields):
-                order.setdefault(fld.column, i)
-            df = read_feed(inputs, f.file_id, n)
-            count = F.lit(0)
-            for _, cond in flags:
-                count = count + F.when(cond, 1).otherwise(0)
-            first = F.coalesce(*[F.when(cond, F.lit(name)) for name, cond in flags])
-            rank = F.coalesce(*[F.when(cond, F.lit(i)) for i, (_, cond) in enumerate(flags)])
-            parts.append(df.select("batch_id", F.col("sheet_name").alias("sheet"),
-                                   count.alias("_n"), first.alias("_first"), rank.alias("_rank")))
-    allv = parts[0]
-    for p in parts[1:]:
-        allv = allv.unionByName(p)
-    return allv.filter(F.col("_n") > 0).groupBy("batch_id", "sheet").agg(
+    lenient cast would turn an overflow into null.
+
+    One pass for every feed: each loadable sheet (header present, no mapped
+    header missing) gets the positions of its limited fields as a short
+    array, joined once to its data rows; the check per row is a
+    higher-order ``filter`` over that array, so rows are neither multiplied
+    by fields nor read once per feed.
+    """
+    spark = inputs.spark
+    checked, _ = sheet_checks(inputs)
+    ok = checked.filter((F.size("missing") == 0) & F.col("_top").isNotNull()) \
+        .select(*SHEET_KEY, "file_id", "spec_no", "header")
+    limits = F.broadcast(limit_table(spark))
+    fields = ok.join(limits, ["file_id", "spec_no"]).groupBy(*SHEET_KEY, "spec_no").agg(
+        F.first("data_start").alias("data_start"),
+        F.array_sort(F.collect_list(F.struct(
+            "field_no", "column", "max_len", "int_digits",
+            (F.array_position("header", F.col("source")) - 1).cast("int").alias("pos"))))
+        .alias("fields"))
+    rows = inputs.sheet_rows.select(*SHEET_KEY, "sheet_name", "row_no", "cells")
+    j = rows.join(fields, list(SHEET_KEY)).filter(F.col("row_no") >= F.col("data_start"))
+    bad = j.select("batch_id", F.col("sheet_name").alias("sheet"), F.filter(
+        "fields", lambda f: _breaks(null_token(F.get(F.col("cells"), f["pos"])), f)).alias("_bad"))
+    bad = bad.filter(F.size("_bad") > 0).select(
+        "batch_id", "sheet", F.size("_bad").alias("_n"), F.col("_bad")[0].alias("_first"))
+    return bad.groupBy("batch_id", "sheet").agg(
         F.sum("_n").cast("bigint").alias("violations"),
-        F.min_by("_first", F.col("_rank")).alias("first_column"))
+        F.min_by("_first.column", F.col("_first.field_no")).alias("first_column"))
