@@ -226,7 +226,7 @@ def load_upsert(target: DataFrame, batch: DataFrame, key: str, order: Sequence[s
 
 
 def replay_in_order(rows: DataFrame, batch_order: DataFrame, unit_col: str = "unit_code",
-                    batch_col: str = "_batch_id") -> DataFrame:
+                    batch_col: str = "_batch_id", stage: bool = True) -> DataFrame:
     """Load many dated batches at once with the result of loading them one
     after another by range replacement.
 
@@ -239,8 +239,13 @@ def replay_in_order(rows: DataFrame, batch_order: DataFrame, unit_col: str = "un
     by the data), the latest batch per (unit, day) is picked, and a row
     survives when its own batch is that latest one: one equi-join instead of
     a range join, so a hot unit does not meet every batch of its unit.
+    With ``stage`` the rows are first written to the shared checkpoint
+    folder, which also cuts their lineage.
     """
     dc = date_column(rows.columns)
+    if stage:
+        # rows are read three times (bounds, dated, undated): compute them once
+        rows = rows.checkpoint()
     bounds = rows.groupBy(batch_col).agg(F.min(dc).alias("_lo"), F.max(dc).alias("_hi")) \
         .filter(F.col("_lo").isNotNull())
     days = (bounds.join(batch_order, batch_col)
