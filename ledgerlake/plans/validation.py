@@ -113,8 +113,8 @@ def _job_counts(inputs: Inputs) -> tuple[DataFrame, dict[str, list[str]]]:
         "dim_bank": (lambda: dimensions.dim_bank(inputs), "batch"),
         "dim_warehouse": (lambda: dimensions.dim_warehouse(inputs), "batch"),
         "dim_product": (lambda: dimensions.dim_product(inputs), "sheet_name"),
+        # one job covers both statement-layout feeds
         "dim_report_item_b01": (lambda: dimensions.dim_report_item(inputs), "batch"),
-        "dim_report_item_b02": (lambda: dimensions.dim_report_item(inputs), "batch"),
         "fact_inventory_outward": (lambda: ledgers.fact_inventory_outward(inputs), "batch"),
         "fact_inventory_inward": (lambda: ledgers.fact_inventory_inward(inputs), "batch"),
         "fact_inventory_balance": (lambda: ledgers.fact_inventory_balance(inputs), "batch"),
@@ -142,6 +142,7 @@ def _job_counts(inputs: Inputs) -> tuple[DataFrame, dict[str, list[str]]]:
         else:
             c = c.withColumn("_g", F.col(grain).cast("string")).drop(grain)
         counts.append(c.withColumn("grain", F.lit(grain)).select("batch_id", "grain", "_g", "rows"))
+    columns["dim_report_item_b02"] = columns["dim_report_item_b01"]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
