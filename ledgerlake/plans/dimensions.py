@@ -1,4 +1,4 @@
-"""Table jobs for the reference lists: partners, accounts, banks, bank
+"""Table jobs for the master-data lists: partners, accounts, banks, bank
 accounts, warehouses, products and the statement line tree."""
 
 from __future__ import annotations
