@@ -1,4 +1,4 @@
-"""Registry reports compared with the same reports stated in SQL and run
+"""Registry reports and the landing listing compared with the same reports stated in SQL and run
 by DuckDB over the stored tables, on the small and the odd data folders."""
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from ledgerlake.plans import registry
+from ledgerlake.plans import landing, registry
 from ledgerlake.sources.archive import TABLES, Inputs
 
 CASES = [
@@ -19,6 +19,8 @@ CASES = [
     ("batch_status", registry.batch_status, registry.BATCH_STATUS_SQL),
     ("run_summary", registry.run_summary, registry.RUN_SUMMARY_SQL),
     ("expire_batches", registry.expire_batches, registry.EXPIRE_BATCHES_SQL),
+    ("landing_scan", lambda i: landing.landing_scan(i.landed_files), landing.LANDING_SCAN_SQL),
+    ("fingerprint", lambda i: landing.fingerprint(i.landed_files), landing.FINGERPRINT_SQL),
 ]
 
 
