@@ -190,3 +190,14 @@ FROM (SELECT *, split_part(minio_path, '/', 2) AS unit_code,
       FROM batches)
 WHERE rk > 12
 """
+
+# ``{as_of}`` is an ISO date.
+BATCH_AS_OF_SQL = """
+SELECT unit_code, id, file_id, batch_id, minio_path, md5, file_date, status, created_at, updated_at
+FROM (SELECT *, split_part(minio_path, '/', 2) AS unit_code,
+             row_number() OVER (PARTITION BY split_part(minio_path, '/', 2), file_id
+                                ORDER BY file_date DESC, created_at DESC, batch_id DESC) AS rk
+      FROM batches
+      WHERE file_date <= DATE '{as_of}' AND status <> 'failed')
+WHERE rk = 1
+"""

@@ -4,6 +4,7 @@ by DuckDB over the stored tables, on the small and the odd data folders."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 import os
 from decimal import Decimal
 
@@ -19,6 +20,8 @@ CASES = [
     ("batch_status", registry.batch_status, registry.BATCH_STATUS_SQL),
     ("run_summary", registry.run_summary, registry.RUN_SUMMARY_SQL),
     ("expire_batches", registry.expire_batches, registry.EXPIRE_BATCHES_SQL),
+    ("batch_as_of", partial(registry.batch_as_of, as_of=dt.date(2025, 9, 30)),
+     registry.BATCH_AS_OF_SQL.format(as_of="2025-09-30")),
     ("landing_scan", lambda i: landing.landing_scan(i.landed_files), landing.LANDING_SCAN_SQL),
     ("fingerprint", lambda i: landing.fingerprint(i.landed_files), landing.FINGERPRINT_SQL),
 ]
