@@ -321,7 +321,8 @@ def mark_repeats(documents: DataFrame, text: str = "text", into: str = "spans")
     name = F.xxhash64(F.col(text))
     spans = staged(repeated_spans(documents.select(name.alias("name"), F.col(text).alias("t"))))
     columns = [F.col(f"d.`{c}`") for c in documents.columns if c != into]
-    joined = documents.alias("d").join(spans.alias("s"), F.xxhash64(F.col(f"d.`{text}`")) == F.col("s.name"), "left")
+    # The spans grow with the texts: they are never sent to every task.
+    joined = documents.alias("d").join(spans.alias("s").hint("merge"), F.xxhash64(F.col(f"d.`{text}`")) == F.col("s.name"), "left")
     return joined.select(*columns, F.col("s.spans").alias(into))
 
 
