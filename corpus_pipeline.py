@@ -24,8 +24,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the lowest ``doc_id`` of each group that shares
     most of its shingles. Rows with equal ids stay or go together."""
-    groups = ngram_join.join(docs)
-    return docs.join(groups.filter("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    copies = ngram_join.join(docs).filter("component_id < doc_id").select("doc_id")
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -186,7 +186,7 @@ def join(documents: DataFrame, percent: int = SIMILARITY, words: int = SHINGLE_W
     sizes = sets.select(F.col("row").alias("node"), "n").distinct()
     blocks = (groups.join(sizes, "node").groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).alias("blocks")))
     own = F.pmod(F.xxhash64("node"), "blocks")
-    dealt = (docs.mapInArrow(matrix, "node long, ngrams binary").join(groups, "node").join(blocks, "component")
+    dealt = (docs.mapInArrow(matrix, "node long, ngrams binary").join(groups.join(blocks, "component").hint("merge"), "node")
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("node", "ngrams", F.xxhash64("component", F.least(own, "other"), F.greatest(own, "other")).alias("block")))
 
