@@ -69,7 +69,7 @@ def estimate(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
     ``cells`` are triples as numbers: (first * CLASSES + second) * CLASSES + class.
     """
     random = np.random.Generator(np.random.PCG64(6))
-    share = np.bincount(cells % CLASSES, counts, CLASSES) + 1
+    share = np.bincount(cells % CLASSES, counts, CLASSES) + 1.0
     share /= share.sum()
     near, far, out = (random.normal(0, 0.1, (CLASSES, DIMENSIONS)) for _ in range(3))
     bias = np.log(share)

@@ -135,7 +135,7 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "quality", text:
             yield pa.RecordBatch.from_arrays([batch.column("y"), pa.array(list(statistics(batch.column("t"))), pa.list_(pa.float64()))], ["y", "x"])
 
     got = rows.select("y", "t").mapInArrow(run, "y double, x array<double>").toPandas()
-    return grow(np.array(got["x"].tolist()).reshape(len(got), -1), got["y"].to_numpy(float))
+    return grow(np.array(got["x"].tolist()), got["y"].to_numpy(float))
 
 
 def score(documents: DataFrame, model: Trees, text: str = "text", into: str = "score") -> DataFrame:
