@@ -106,8 +106,7 @@ def indicator_code(c, profile: str) -> Column:
     if profile == "plan_income":
         return F.when(integer_part.isNotNull(), F.concat(F.lit(B02), integer_part))
     if profile == "plan_balance":
-        blank = (s == "") | s.isin("nan", "None") | c.isNull()
-        return F.when(~blank, F.concat(F.lit(B01), F.coalesce(integer_part, s)))
+        return F.concat(F.lit(B01), F.coalesce(integer_part, s))
     raise ValueError(f"unknown code profile {profile!r}")
 
 

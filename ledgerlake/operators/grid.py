@@ -86,6 +86,11 @@ def header_row_names(cells: Column) -> Column:
         lambda c, i: F.when(c.isNull() | (c == ""), _unnamed(i)).otherwise(strip(c)))
 
 
+def positions(n: Column) -> Column:
+    """0 to n - 1; no position when ``n`` is 0."""
+    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+
 def two_row_names(top: Column, bottom: Column) -> Column:
     """Column names of a two-row header, ``top_bottom`` or ``top``.
 
@@ -94,8 +99,7 @@ def two_row_names(top: Column, bottom: Column) -> Column:
     is carried, never across a new top label. The name is the top label when
     the bottom is blank, ``nan`` or an ``Unnamed`` placeholder.
     """
-    n = F.greatest(F.size(top), F.size(bottom))
-    idx = F.sequence(F.lit(0), n - 1)
+    idx = positions(F.greatest(F.size(top), F.size(bottom)))
 
     def blank(c: Column) -> Column:
         return c.isNull() | (c == "")

@@ -138,8 +138,9 @@ def load_append(target: DataFrame, batch: DataFrame, order: Sequence[str],
 
 
 def _with_ids(batch: DataFrame, start: Column, order: Sequence[str], id_col: str) -> DataFrame:
-    return assign_ids(batch.withColumn("_all", F.lit(0)), start, group=["_all"],
-                      group_order=["_all"], row_order=order, out=id_col).drop("_all")
+    """Number the rows in ``order`` from ``start`` + 1."""
+    placed = exclusive_running_total(batch.withColumn("_one", F.lit(1)), order, "_one", "_before")
+    return placed.withColumn(id_col, (start + F.col("_before") + 1).cast("bigint")).drop("_one", "_before")
 
 
 def load_replace_range(target: DataFrame, batch: DataFrame, unit_col: str = "unit_code",
@@ -204,7 +205,8 @@ def load_upsert(target: DataFrame, batch: DataFrame, key: str, order: Sequence[s
                 id_col: str = "_id") -> DataFrame:
     """Merge on ``key``: a stored row whose key equals a batch row's takes
     every non-key value of that row (nulls too) and keeps its ``_id``; other
-    batch rows (and null keys) are inserted with new ids; unmatched stored
+    batch rows (and null keys) are inserted with new ids (the stored maximum
+    plus their position in the batch); unmatched stored
     rows stay. Two batch rows with one non-null key raise :class:`LoadError`."""
     if _empty(batch):
         return target
@@ -215,8 +217,9 @@ def load_upsert(target: DataFrame, batch: DataFrame, key: str, order: Sequence[s
     matched_ids = target.select(key, id_col).filter(F.col(key).isNotNull())
     updated = batch.join(matched_ids, key, "inner")
     untouched = target.join(batch.select(key).filter(F.col(key).isNotNull()), key, "left_anti")
-    inserts = batch.join(matched_ids.select(key), key, "left_anti")
-    inserts = _with_ids(inserts, max_id(target, id_col), order, id_col)
+    # A new row's id is its position in the whole batch, after the stored ids.
+    inserts = _with_ids(batch, max_id(target, id_col), order, id_col) \
+        .join(matched_ids.select(key), key, "left_anti")
     cols = target.columns
     return (untouched.select(*cols)
             .unionByName(updated.select(*[c for c in cols if c in [key, id_col, *value_cols]]),

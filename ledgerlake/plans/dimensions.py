@@ -13,9 +13,9 @@ from ledgerlake.functions.text import (
     DEFAULT_BANK_ALIASES, PRODUCT_TOTAL_WORDS, classify_keywords, clean_code, contains_any,
     embedded_number, map_alias, normalize_name,
 )
-from ledgerlake.operators.grid import SHEET_KEY, cut_at_marker, null_token, row_id
+from ledgerlake.operators.grid import SHEET_KEY, cut_at_marker, null_token, positions, row_id
 from ledgerlake.plans.feeds import sheet_spec
-from ledgerlake.plans.reading import feed_rows, finish, mapped_frame, read_feed
+from ledgerlake.plans.reading import feed_rows, finish, mapped_frame, mapped_headers, read_feed
 from ledgerlake.sources.archive import Inputs, unit_of_path
 
 LINEAGE = ("_batch_id", "_source_file")
@@ -88,7 +88,9 @@ def missing_codes(inputs: Inputs, aliases: Mapping[str, str] = DEFAULT_BANK_ALIA
     """Per bank list, the alias codes the deposit contracts need that the
     list lacks (exact comparison)."""
     banks = dim_bank(inputs, aliases)
-    wanted = banks.select("_batch_id").distinct().select(
+    spec = sheet_spec("dim_bank")
+    lists = mapped_headers(feed_rows(inputs, "dim_bank", spec), spec)
+    wanted = lists.select(F.col("batch_id").alias("_batch_id")).distinct().select(
         "_batch_id", F.explode(F.array(*[F.lit(k) for k in aliases])).alias("missing_code"))
     present = banks.filter(F.col("Bank_Code").isNotNull()).select(
         "_batch_id", F.col("Bank_Code").alias("missing_code")).distinct()
@@ -267,10 +269,10 @@ def report_item_candidates(inputs: Inputs, file_id: str) -> DataFrame:
     rows = feed_rows(inputs, file_id, spec)
     df = mapped_frame(rows, spec, keep_cells=True, keep_header=True)
     low = F.transform("header", lambda h: F.lower(h))
-    n = F.size("header")
-    code_pos = F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(-1),
+    every = positions(F.size("header"))
+    code_pos = F.aggregate(every, F.lit(-1),
                            lambda acc, i: F.when(F.get(low, i).contains("mã"), i).otherwise(acc))
-    label_hit = F.filter(F.sequence(F.lit(0), n - 1), lambda i: ~F.get(low, i).contains("mã") & (
+    label_hit = F.filter(every, lambda i: ~F.get(low, i).contains("mã") & (
         F.get(low, i).contains(LABEL_HEADERS[0]) | F.get(low, i).contains(LABEL_HEADERS[1])
         | F.get(low, i).contains(LABEL_HEADERS[2])))
     code_pos = F.when(code_pos >= 0, code_pos).otherwise(F.lit(1))

@@ -24,6 +24,8 @@ from ledgerlake.operators.grid import SHEET_KEY, header_names, null_token
 from ledgerlake.plans.feeds import SheetSpec, feed
 from ledgerlake.sources.archive import Inputs, base_name, unit_of_path
 
+# Columns that say where a row comes from. They are filled in blank rows too.
+PROVENANCE = ("unit_code", "batch_id", "sheet_name", "sheet_index", "row_no", "_key", "_name_key")
 BATCH_COLUMNS = ("batch_id", "file_id", "file_date", "created_at", "status")
 
 
@@ -36,15 +38,12 @@ def feed_rows(inputs: Inputs, file_id: str, spec: SheetSpec | None = None,
               statuses: Sequence[str] | None = None) -> DataFrame:
     """Sheet rows of every batch of ``file_id`` (optionally only batches with
     one of ``statuses``), restricted to the spec's sheet, with the batch's
-    registry columns, its unit and the file's base name.
-
-    The batch-id prefix filter is a superset test that Parquet can use to
-    skip row groups; the join to the registry is the exact one.
-    """
+    registry columns, its unit and the file's base name. The registry decides
+    which feed a batch belongs to, whatever its id looks like."""
     batches = feed_batches(inputs, file_id)
     if statuses is not None:
         batches = batches.filter(F.col("status").isin(*statuses))
-    rows = inputs.sheet_rows.filter(F.col("batch_id").startswith(file_id + "_"))
+    rows = inputs.rows_of(file_id)
     if spec is not None and not spec.all_sheets:
         if spec.sheet_name is not None:
             rows = rows.filter(F.col("sheet_name") == spec.sheet_name)
@@ -63,6 +62,18 @@ def field_positions(header: Column, spec: SheetSpec) -> dict[str, Column]:
             for i, f in enumerate(spec.fields)}
 
 
+def mapped_headers(rows: DataFrame, spec: SheetSpec, require_all: bool = True) -> DataFrame:
+    """The column names of each sheet and the positions of the mapped ones.
+    With ``require_all`` a sheet lacking one of them is left out."""
+    headers = header_names(rows, spec.header_row, spec.two_row_header)
+    positions = field_positions(F.col("header"), spec)
+    headers = headers.withColumns(positions)
+    if require_all:
+        for p in positions:
+            headers = headers.filter(F.col(p) >= 0)
+    return headers
+
+
 def mapped_frame(rows: DataFrame, spec: SheetSpec, keep_cells: bool = False,
                  keep_header: bool = False, require_all: bool = True) -> DataFrame:
     """Data rows of each sheet with the spec's mapped columns as text.
@@ -72,20 +83,13 @@ def mapped_frame(rows: DataFrame, spec: SheetSpec, keep_cells: bool = False,
     rows. ``keep_cells`` keeps the null-tokened raw cells for jobs that borrow
     unmapped columns; ``keep_header`` keeps the column names.
     """
-    headers = header_names(rows, spec.header_row, spec.two_row_header)
-    positions = field_positions(F.col("header"), spec)
-    headers = headers.withColumns(positions)
-    if require_all and spec.fields:
-        ok = F.lit(True)
-        for p in positions:
-            ok = ok & (F.col(p) >= 0)
-        headers = headers.filter(ok)
+    headers = mapped_headers(rows, spec, require_all)
     data = rows.filter(F.col("row_no") >= spec.data_start)
     joined = data.join(headers, list(SHEET_KEY))
     mapped = {f.column: null_token(F.when(F.col(f"_pos_{i}") >= 0,
                                           F.get(F.col("cells"), F.col(f"_pos_{i}"))))
               for i, f in enumerate(spec.fields)}
-    out = joined.withColumns(mapped).drop(*positions.keys())
+    out = joined.withColumns(mapped).drop(*field_positions(F.col("header"), spec))
     if keep_cells:
         out = out.withColumn("cells", F.transform("cells", lambda c: null_token(c)))
     else:
@@ -110,9 +114,9 @@ def cast_mapped(df: DataFrame, spec: SheetSpec, skip: Sequence[str] = ()) -> Dat
 
 
 def drop_all_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop rows that are null in every one of ``columns`` (lineage and
-    provenance columns are never part of this test)."""
-    return df.dropna(how="all", subset=list(columns))
+    """Drop rows that are null in every one of ``columns``, apart from those
+    that only say where a row comes from."""
+    return df.dropna(how="all", subset=[c for c in columns if c not in PROVENANCE])
 
 
 def finish(df: DataFrame, spec: SheetSpec, columns: Sequence[str],

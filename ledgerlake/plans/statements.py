@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.cast import is_number, strip, zero_fill
 from ledgerlake.functions.periods import indicator_code
-from ledgerlake.operators.grid import SHEET_KEY, null_token
+from ledgerlake.operators.grid import SHEET_KEY, null_token, positions
 from ledgerlake.plans.feeds import sheet_spec
 from ledgerlake.plans.reading import feed_rows, finish, mapped_frame
 from ledgerlake.plans.titles import report_dates
@@ -57,8 +57,7 @@ MONTH_HEADER = r"(?i)^T([0-9]{1,2})$"
 
 
 def _first_pos(header: Column, test) -> Column:
-    n = F.size(header)
-    hits = F.filter(F.sequence(F.lit(0), n - 1), lambda i: test(F.get(header, i)))
+    hits = F.filter(positions(F.size(header)), lambda i: test(F.get(header, i)))
     return F.coalesce(F.get(hits, 0), F.lit(-1))
 
 

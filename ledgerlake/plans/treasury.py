@@ -10,7 +10,7 @@ from ledgerlake.functions.cast import as_decimal, as_double, is_number, parse_ra
 from ledgerlake.functions.text import TOTAL_WORDS, clean_code, contains_any
 from ledgerlake.operators.grid import SHEET_KEY, cut_at_marker, fill_down, null_token, row_id
 from ledgerlake.plans.feeds import CREDIT_SIDE_SHEET, sheet_spec
-from ledgerlake.plans.reading import feed_rows, finish, mapped_frame, read_feed
+from ledgerlake.plans.reading import feed_rows, finish, mapped_frame, mapped_headers, read_feed
 from ledgerlake.sources.archive import Inputs
 
 DEPOSIT_COLUMNS = ("Passbook_No", "Bank_Code", "Interest_Rate", "Term", "Original_Amount",
@@ -197,7 +197,8 @@ def fact_credit_limit_summary(inputs: Inputs, statuses=None) -> DataFrame:
     extra = credit_entries(inputs, statuses).filter(
         (F.col("limit_type") == LONG_TERM) & (F.col("limit") > 0)
     ).join(has_long, ["batch_id", "bank"], "left_anti")
-    sources = feed_rows(inputs, "fact_credit_limit_summary", spec, statuses) \
+    rows = feed_rows(inputs, "fact_credit_limit_summary", spec, statuses)
+    sources = rows.join(mapped_headers(rows, spec).select("batch_id").distinct(), "batch_id", "left_semi") \
         .select("batch_id", "_source_file").distinct()
     extra = extra.join(sources, "batch_id").select(
         "batch_id", "_source_file",

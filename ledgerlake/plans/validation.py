@@ -8,7 +8,7 @@ batches (a handful of rows per sheet) meet a small literal table of the
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from ledgerlake.functions.cast import numeric_shape, strip
 from ledgerlake.operators.grid import SHEET_KEY, header_row_names, null_token, two_row_names
 from ledgerlake.plans import dimensions, ledgers, statements, treasury
 from ledgerlake.plans.feeds import FEEDS
+from ledgerlake.plans.reading import PROVENANCE
 from ledgerlake.sources.archive import Inputs
 
 _SPEC_SCHEMA = StructType([
@@ -100,9 +101,9 @@ def _ok_sheets(inputs: Inputs) -> DataFrame:
                           F.col("_top").isNotNull().alias("has_header"))
 
 
-def _job_counts(inputs: Inputs) -> tuple[DataFrame, dict[str, list[str]]]:
+def _job_counts(inputs: Inputs, feeds: Sequence[str] | None = None) -> tuple[DataFrame, dict[str, list[str]]]:
     """Rows each feed's table job gives per (batch, sheet), and the jobs'
-    output columns."""
+    output columns; of all feeds or of those given."""
     jobs: dict[str, tuple[Callable[[], DataFrame], str]] = {
         "dim_partner_khach_hang": (lambda: dimensions._partner_side(inputs, "dim_partner_khach_hang")
                                    .withColumn("Partner_Group", F.lit(dimensions.CUSTOMER)), "batch"),
@@ -132,8 +133,10 @@ def _job_counts(inputs: Inputs) -> tuple[DataFrame, dict[str, list[str]]]:
     counts = []
     columns: dict[str, list[str]] = {}
     for file_id, (make, grain) in jobs.items():
+        if feeds is not None and file_id not in feeds:
+            continue
         df = make()
-        columns[file_id] = [c for c in df.columns if c not in ("unit_code",)]
+        columns[file_id] = [c for c in df.columns if c not in PROVENANCE or c == "sheet_name"]
         keys = ["_batch_id"] + ([grain] if grain != "batch" else [])
         c = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
         c = c.withColumnRenamed("_batch_id", "batch_id")
@@ -142,19 +145,27 @@ def _job_counts(inputs: Inputs) -> tuple[DataFrame, dict[str, list[str]]]:
         else:
             c = c.withColumn("_g", F.col(grain).cast("string")).drop(grain)
         counts.append(c.withColumn("grain", F.lit(grain)).select("batch_id", "grain", "_g", "rows"))
-    columns["dim_report_item_b02"] = columns["dim_report_item_b01"]
+    if "dim_report_item_b01" in columns:
+        columns["dim_report_item_b02"] = columns["dim_report_item_b01"]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
     return out.dropDuplicates(["batch_id", "grain", "_g"]), columns
 
 
-def dry_run_profile(inputs: Inputs) -> DataFrame:
+def dry_run_profile(inputs: Inputs, feeds: Sequence[str] | None = None) -> DataFrame:
     """For each decoded sheet load: rows the feed's job gives for it and the
-    output columns; a sheet failing validation gives 0 rows and ``failed``.
-    Nothing is written."""
+    output columns; a sheet that is absent or fails validation gives 0 rows
+    and ``failed``. Of all feeds or of those given. Nothing is written."""
     sheets = _ok_sheets(inputs)
-    counts, columns = _job_counts(inputs)
+    _, absent = sheet_checks(inputs)
+    absent = absent.select("batch_id", "file_id", "spec_no", F.col("spec_sheet_index").cast("int").alias("sheet_index"),
+                           F.coalesce(F.col("spec_sheet_name"), F.col("spec_sheet_index").cast("string")).alias("sheet_name"),
+                           F.lit(False).alias("ok"), F.lit(False).alias("has_header"))
+    sheets = sheets.unionByName(absent)
+    if feeds is not None:
+        sheets = sheets.filter(F.col("file_id").isin(*feeds))
+    counts, columns = _job_counts(inputs, feeds)
     grains = {fid: g for fid, g in (
         ("dim_product", "sheet_name"), ("fact_business_plan", "sheet_name"),
         ("fact_cashflow", "sheet_index"))}
@@ -181,8 +192,9 @@ def union_sheets(inputs: Inputs) -> DataFrame:
     """Per sheet of the all-sheet feeds (account ledgers, product lists):
     ``skipped`` when it lacks a mapped header, else ``ok`` with the rows its
     job gives; a batch whose sheets are all skipped is failed."""
-    prof = dry_run_profile(inputs)
-    sheets = _ok_sheets(inputs).filter(F.col("file_id").isin("fact_cashflow", "dim_product"))
+    feeds = ("fact_cashflow", "dim_product")
+    prof = dry_run_profile(inputs, feeds)
+    sheets = _ok_sheets(inputs).filter(F.col("file_id").isin(*feeds))
     j = sheets.join(prof.withColumnRenamed("sheet", "sheet_name"), ["batch_id", "sheet_name"], "left")
     status = F.when(F.col("ok") & F.col("has_header"), "ok").otherwise("skipped")
     out = j.select("batch_id", "sheet_index", status.alias("status"),
@@ -192,22 +204,6 @@ def union_sheets(inputs: Inputs) -> DataFrame:
     return out.join(failed, "batch_id")
 
 
-def _limit_violation(text, declared: str):
-    """Whether a cell's text breaks its declared limit: more than n
-    characters for ``varchar(n)``; more than p - s integer digits for a
-    numeric value of ``numeric(p,s)``."""
-    t = declared.lower()
-    if t.startswith("varchar"):
-        n = int(t[t.index("(") + 1:t.index(")")])
-        return F.coalesce(F.length(text) > n, F.lit(False))
-    if t.startswith("numeric") and "(" in t:
-        p, s = numeric_shape(t)
-        digits = F.regexp_extract(strip(text), r"^[+-]?0*([0-9]*)", 1)
-        numeric = strip(text).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
-        return F.coalesce(numeric & (F.length(digits) > p - s), F.lit(False))
-    return F.lit(False)
-
-
 _LIMIT_SCHEMA = StructType([
     StructField("file_id", StringType()), StructField("spec_no", IntegerType()),
     StructField("field_no", IntegerType()), StructField("source", StringType()),

@@ -32,6 +32,10 @@ class Inputs:
     def sheet_rows(self) -> DataFrame:
         return self.table("sheet_rows")
 
+    def rows_of(self, file_id: str) -> DataFrame:
+        """Sheet rows among which are all of one feed."""
+        return self.sheet_rows
+
     @cached_property
     def batches(self) -> DataFrame:
         return self.table("batches")
@@ -67,6 +71,18 @@ class FrameInputs(Inputs):
         return self._frames[name]
 
 
+class StagedInputs(FrameInputs):
+    """Inputs whose grid is stored by feed: ``grid`` has ``file_id`` as its
+    partition column, so that each feed's job reads its own rows only."""
+
+    def __init__(self, spark: SparkSession, grid: DataFrame, **frames: DataFrame):
+        super().__init__(spark, sheet_rows=grid.drop("file_id"), **frames)
+        self._grid = grid
+
+    def rows_of(self, file_id: str) -> DataFrame:
+        return self._grid.filter(F.col("file_id") == file_id).drop("file_id")
+
+
 def base_name(path_col) -> F.Column:
     """Text after the last ``/``."""
     c = F.col(path_col) if isinstance(path_col, str) else path_col

@@ -77,7 +77,7 @@ def test_upsert_keeps_ids_and_inserts_null_keys(spark):
                                   "key string, val string, pos int")
     out = sorted((r._id, r.key, r.val) for r in
                  loads.load_upsert(target, batch, "key", ["pos"]).collect())
-    assert out == [(1, "k1", None), (2, "k2", "keep"), (3, "k3", "new"), (4, None, "nokey")]
+    assert out == [(1, "k1", None), (2, "k2", "keep"), (4, "k3", "new"), (5, None, "nokey")]
     dup = spark.createDataFrame([("k1", "a", 1), ("k1", "b", 2)], "key string, val string, pos int")
     with pytest.raises(loads.LoadError):
         loads.load_upsert(target, dup, "key", ["pos"])

@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import inputs, registry_row, sheet
+from grids import inputs, registry_row, sheet
 
 from ledgerlake.operators.grid import two_row_names
 from ledgerlake.plans import dimensions, ledgers, treasury
