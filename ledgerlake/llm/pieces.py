@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .buffers import slices
 
 #: Text bytes whose distinct words are sorted together.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 3 << 20
 _MARK = "▁"
 #: What a character outside the vocabulary costs beyond the worst piece.
 _PENALTY = 10.0
