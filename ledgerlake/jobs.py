@@ -8,13 +8,15 @@ result DataFrame without running it; the caller writes or collects it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import (
     cell_functions, dimensions, grid_views, landing, ledgers, registry, reports, statements,
-    ingest, transforms, treasury, validation,
+    ingest, rebuild, transforms, treasury, validation,
 )
+from ledgerlake.session import scratch_path
 from ledgerlake.sources import workbooks
 from ledgerlake.sources.archive import Inputs
 
@@ -377,3 +379,15 @@ def ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollback_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.rollback_to_date(_in(spark, data_dir), ROLLBACK_DATE)
+
+
+def rebuild_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write all target tables from the archive and return what each holds.
+    Without ``root`` they go to a new folder of the shared checkpoint folder."""
+    return rebuild.rebuild_tables(_in(spark, data_dir), root or scratch_path(spark, f"tables-{uuid.uuid4().hex}"))
+
+
+def restore_tables(spark: SparkSession, data_dir: str, root: str | None = None,
+                   as_of: dt.date = ROLLBACK_DATE) -> DataFrame:
+    """The same after rolling every feed back to a date."""
+    return rebuild.rebuild_tables(_in(spark, data_dir), root or scratch_path(spark, f"tables-{uuid.uuid4().hex}"), as_of)

@@ -33,25 +33,27 @@ def latest_loaded(inputs: Inputs, file_id: str, by: Sequence[str] = ("unit_code"
         F.max_by("batch_id", F.struct("created_at", "batch_id")).alias("batch_id"))
 
 
-def _partner_side(inputs: Inputs, file_id: str) -> DataFrame:
+def _partner_side(inputs: Inputs, file_id: str, current: DataFrame | None = None) -> DataFrame:
     spec = sheet_spec(file_id)
-    df = read_feed(inputs, file_id, statuses=("loaded",))
-    df = df.join(latest_loaded(inputs, file_id).select("batch_id"), "batch_id", "left_semi")
+    if current is None:
+        current = latest_loaded(inputs, file_id).select("batch_id")
+    df = read_feed(inputs, file_id).join(current, "batch_id", "left_semi")
     df = df.withColumn("_key", F.upper(strip("Partner_Code")))
     return finish(df, spec, ("unit_code", "Partner_Code", "Partner_Name", "Address", "Tax",
                              "_key", "row_no", "sheet_index"))
 
 
-def dim_partner(inputs: Inputs) -> DataFrame:
-    """Partners of each unit from its current customer and supplier lists.
+def dim_partner(inputs: Inputs, current: DataFrame | None = None) -> DataFrame:
+    """Partners of each unit from its current customer and supplier lists: the
+    latest loaded ones, or those whose ``batch_id`` is in ``current``.
 
     Keys are the stripped, upper-cased codes; null or empty keys never
     match. Customer-only rows, supplier-only rows and supplier rows that are
     also customers (taking the supplier's attributes) are kept, duplicates
     within a side included.
     """
-    cust = _partner_side(inputs, "dim_partner_khach_hang")
-    supp = _partner_side(inputs, "dim_partner_nha_cung_cap")
+    cust = _partner_side(inputs, "dim_partner_khach_hang", current)
+    supp = _partner_side(inputs, "dim_partner_nha_cung_cap", current)
     matchable = (F.col("_key").isNotNull()) & (F.col("_key") != "")
     cust_keys = cust.filter(matchable).select("unit_code", "_key").distinct()
     supp_keys = supp.filter(matchable).select("unit_code", "_key").distinct()
