@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled in one numpy pass; a longer text makes a pass of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SHINGLE_WORDS = 5
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)

@@ -32,6 +32,8 @@ DIMENSIONS, NOISE = 32, 16
 STEPS, BATCH, RATE = 1500, 1024, 0.15
 #: Words whose counts every task holds.
 FREQUENT_WORDS = 1 << 18
+#: Distinct words that a task counts before it sends them on.
+HELD_WORDS = 400_000
 
 _END = 0
 _END_HASH = mix64(np.array([0x456E64], np.uint64))[0]
@@ -62,6 +64,15 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     return [keys[starts], *[np.add.reduceat(v[order], starts) if len(keys) else v for v in values]]
 
 
+def _summed(found: np.ndarray) -> np.ndarray:
+    """Word records with one for each word, by hash."""
+    words, n = _sums(found["word"], found["n"])
+    out = np.zeros(len(words), _WORD)
+    out["word"], out["n"] = words, n
+    out["shape"][np.searchsorted(words, found["word"])] = found["shape"]
+    return out
+
+
 def estimate(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Log10 probabilities of each class after each pair of classes, by model
     vectors trained on sampled triples against noise from the class counts.
@@ -163,19 +174,22 @@ def train(documents: DataFrame, text: str = "text") -> LanguageModel:
     texts = documents.select(F.col(text).alias("t"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "t", 16 << 20):
+        held = np.zeros(0, _WORD)
+        for batch in slices(batches, "t"):
             hashes, shapes, _ = tokens(batch.column("t"))
             words, first, n = np.unique(hashes, return_index=True, return_counts=True)
-            out = np.zeros(len(words), _WORD)
-            out["word"], out["n"], out["shape"] = words, n, shapes[first]
-            yield pack(out, words, parts)
+            own = np.zeros(len(words), _WORD)
+            own["word"], own["n"], own["shape"] = words, n, shapes[first]
+            held = _summed(np.concatenate([held, own]))
+            if len(held) > HELD_WORDS:
+                yield pack(held, held["word"], parts)
+                held = held[:0]
+        if len(held):
+            yield pack(held, held["word"], parts)
 
     def total(found: np.ndarray) -> Iterator[pa.RecordBatch]:
-        words, n = _sums(found["word"], found["n"])
-        out = np.zeros(len(words), _WORD)
-        shapes = np.zeros(len(words), np.int32)
-        shapes[np.searchsorted(words, found["word"])] = found["shape"]
-        out["word"], out["n"], out["shape"] = words, n, shapes
+        out = _summed(found)
+        words, n, shapes = out["word"], out["n"], out["shape"]
         block = pack(out, words, parts)
         top = out[np.argsort(-n, kind="stable")[:-(-FREQUENT_WORDS // parts)]].tobytes()
         sums = np.concatenate([np.bincount(shapes, n, CLASSES), np.bincount(shapes, minlength=CLASSES)]).astype(np.float64)
