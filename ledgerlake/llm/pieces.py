@@ -1,14 +1,18 @@
-"""Encoding texts into the pieces of a public vocabulary, and back.
-
-The best segmentation of a word is the one whose pieces have the highest total
-score. The distinct words of a batch are sorted, so that they form a trie
-walked depth first: a word starts with the forward scores of the prefix that it
-shares with the word before it, and only its other characters are scored.
+"""Encoding texts into the pieces of a public byte-pair vocabulary, and back.
+
+Merging pairs gives each prefix of a word one best segmentation, and it extends
+that of a shorter prefix by one piece. So a Viterbi forward pass finds it: each
+place keeps its last piece, and a step is allowed if merging would leave the
+piece and the one before it apart. The distinct words of a batch are sorted, so
+that they form a trie walked depth first: a word starts with the forward pass of
+the prefix that it shares with the word before it.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +24,13 @@ from .buffers import slices
 
 #: Text bytes whose distinct words are sorted together.
 BATCH_BYTES = 3 << 20
+#: Pairs of pieces that a task remembers before it starts afresh.
+REMEMBERED_PAIRS = 1_000_000
 _MARK = "▁"
-#: What a character outside the vocabulary costs beyond the worst piece.
-_PENALTY = 10.0
+#: A marked word: no piece holds a blank after another character.
+_WORD = re.compile(" +[^ ]*")
+#: The place before a word's first piece, or a character that has no piece.
+_NONE = -1
 
 
 class Vocabulary:
@@ -32,45 +40,72 @@ class Vocabulary:
 
     def __init__(self, model_file: str):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        self.texts: list[str] = []
         self.bytes: list[bytes] = []
-        self.ids: dict[str, tuple[float, int]] = {}
+        self.ids: dict[str, int] = {}
+        self.scores: list[float] = []
         self.byte_ids = [0] * 256
+        #: The longest piece that ends with a character.
+        self.reach: dict[str, int] = {}
+        self._apart: dict[int, bool] = {}
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
+            self.scores.append(model.get_score(i))
             if model.is_byte(i):
                 self.byte_ids[int(piece[3:5], 16)] = i
+                self.texts.append("")
                 self.bytes.append(bytes([int(piece[3:5], 16)]))
                 continue
-            piece = piece.replace(_MARK, " ")
-            special = model.is_control(i) or model.is_unknown(i)
-            self.bytes.append(b"" if special else piece.encode())
-            if not special and " " not in piece[1:]:
-                self.ids[piece] = model.get_score(i), i
-        self.longest = max(map(len, self.ids))
-        self.unknown = min(score for score, _ in self.ids.values()) - _PENALTY
+            piece = "" if model.is_control(i) or model.is_unknown(i) else piece.replace(_MARK, " ")
+            self.texts.append(piece)
+            self.bytes.append(piece.encode())
+            if piece and " " not in piece.lstrip(" "):
+                self.ids[piece] = i
+                self.reach[piece[-1]] = max(len(piece), self.reach.get(piece[-1], 0))
+
+    def merged(self, text: str) -> list[str]:
+        """The pieces of a short text by merging its best pair again and again."""
+        parts = list(text)
+        while True:
+            pairs = [(self.scores[self.ids[a + b]], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ids]
+            if not pairs:
+                return parts
+            at = -max(pairs)[1]
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+
+    def apart(self, before: int, piece: int) -> bool:
+        """Whether merging leaves ``piece`` whole and apart from the one before."""
+        pair = (before + 1) * len(self.texts) + piece
+        found = self._apart.get(pair)
+        if found is None:
+            if len(self._apart) >= REMEMBERED_PAIRS:
+                self._apart.clear()
+            want = [self.texts[i] for i in (before, piece) if i != _NONE]
+            found = self._apart[pair] = self.merged("".join(want)) == want
+        return found
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The ids of the best segmentation of each word; ``words`` must be
-        sorted. Of equal scores the one with the longer last piece wins."""
-        ids, longest, unknown = self.ids, self.longest, self.unknown
-        scores, starts, pieces, before, out = [0.0], [0], [-1], "", []
+        """The ids of each marked word; ``words`` must be sorted. A character
+        outside the vocabulary becomes its bytes."""
+        ids, reach, apart = self.ids, self.reach, self.apart
+        starts, pieces, before, out = [0], [_NONE], "", []
         for word in words:
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del scores[shared + 1:], starts[shared + 1:], pieces[shared + 1:]
+            del starts[shared + 1:], pieces[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                best, start, piece = scores[end - 1] + unknown, end - 1, -1
-                for begin in range(max(0, end - longest), end):
+                start, piece = end - 1, _NONE
+                for begin in range(max(0, end - reach.get(word[end - 1], 0)), end):
                     found = ids.get(word[begin:end])
-                    if found is not None and scores[begin] + found[0] > best:
-                        best, start, piece = scores[begin] + found[0], begin, found[1]
-                scores.append(best)
+                    if found is not None and apart(pieces[begin], found):
+                        start, piece = begin, found
+                        break
                 starts.append(start)
                 pieces.append(piece)
             path, end = [], len(word)
             while end:
-                if pieces[end] < 0:
+                if pieces[end] == _NONE:
                     path += [self.byte_ids[b] for b in reversed(word[end - 1].encode())]
                 else:
                     path.append(pieces[end])
@@ -84,20 +119,27 @@ class Vocabulary:
         return b"".join(map(self.bytes.__getitem__, ids))[1:].decode()
 
 
+@lru_cache(maxsize=1)
+def vocabulary(model_file: str) -> Vocabulary:
+    """The vocabulary of a file, read once by each Python worker."""
+    return Vocabulary(model_file)
+
+
 def encode(documents: DataFrame, model_file: str, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``key`` and ``ids``, the pieces of every whole text. A null text has null
-    ids; an empty one the single mark of a word's start."""
+    """``key`` and ``ids``, the pieces of every whole text, as the vocabulary's
+    own library gives them, but that a text's own word marks are kept as bytes.
+    A null text has null ids, an empty one none."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(model_file)
+        own = vocabulary(model_file)
         for batch in slices(batches, "t", BATCH_BYTES):
             words, ends, texts = [], [0], batch.column("t").to_pylist()
             for value in texts:
-                if value is not None:
-                    words += value.split(" ")
+                if value:
+                    words += _WORD.findall(" " + value)
                 ends.append(len(words))
             distinct = sorted(set(words))
-            found = vocabulary.encode_words([" " + w for w in distinct])
+            found = own.encode_words(distinct)
             place = {w: i for i, w in enumerate(distinct)}
             which = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
             sizes = np.fromiter(map(len, found), np.int64, len(found))
@@ -119,7 +161,7 @@ def decode(encoded: DataFrame, model_file: str, ids: str = "ids", text: str = "t
 
     @F.pandas_udf("string")
     def restore(column):
-        vocabulary = Vocabulary(model_file)
-        return column.map(lambda x: None if x is None else vocabulary.decode(x.tolist()))
+        own = vocabulary(model_file)
+        return column.map(lambda x: None if x is None else own.decode(x.tolist()))
 
     return encoded.withColumn(text, restore(ids))

@@ -99,17 +99,17 @@ def test_a_long_text_is_cut_only_between_words():
     assert len(parts) > 5 and " ".join(parts) == text
 
 
-def test_encoding_round_trip_and_best_segmentation(documents, rows, vocabulary):
-    decoded = pieces.decode(pieces.encode(documents, vocabulary), vocabulary, text="back").collect()
+def test_encoding_is_that_of_the_library_and_decodes_to_the_text(spark, documents, rows, vocabulary):
+    encoded = pieces.encode(documents, vocabulary)
+    decoded = pieces.decode(encoded, vocabulary, text="back").collect()
     assert sorted((r["doc_id"], r["back"] is None, r["back"] or "") for r in decoded) == sorted((r[0], r[1] is None, r[1] or "") for r in rows)
-    own = pieces.Vocabulary(vocabulary)
-
-    def best(word: str) -> float:
-        return 0.0 if not word else max((own.ids[word[:n]][0] + best(word[n:]) for n in range(1, len(word) + 1) if word[:n] in own.ids), default=-math.inf)
-
-    words = sorted([" there", " these", " the", " other"])
-    score = {i: s for s, i in own.ids.values()}
-    assert [sum(score[i] for i in ids) for ids in own.encode_words(words)] == [best(w) for w in words]
+    model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
+    rng = random.Random(4)
+    known = list(pieces.vocabulary(vocabulary).ids)
+    texts = [r[1] for r in rows if r[1] is not None and "▁" not in r[1]]
+    texts += ["".join(rng.choices(known, k=rng.randint(1, 9))) for _ in range(500)] + [" " * n for n in range(40)] + ["a" * n for n in range(40)]
+    got = pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary).collect()
+    assert {r["doc_id"]: r["ids"] for r in got} == dict(enumerate(model.encode(texts)))
 
 
 def test_fingerprints_follow_the_next_document(documents, rows):
