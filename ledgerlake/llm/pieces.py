@@ -31,6 +31,7 @@ _MARK = "▁"
 _WORD = re.compile(" +[^ ]*")
 #: The place before a word's first piece, or a character that has no piece.
 _NONE = -1
+_SHORT = (2, 1)
 
 
 class Vocabulary:
@@ -45,8 +46,9 @@ class Vocabulary:
         self.ids: dict[str, int] = {}
         self.scores: list[float] = []
         self.byte_ids = [0] * 256
-        #: The longest piece that ends with a character.
-        self.reach: dict[str, int] = {}
+        #: The lengths of the pieces with each ending of three characters, and
+        #: those of shorter pieces.
+        self.lengths: dict[str, tuple[int, ...]] = {}
         self._apart: dict[int, bool] = {}
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
@@ -61,7 +63,7 @@ class Vocabulary:
             self.bytes.append(piece.encode())
             if piece and " " not in piece.lstrip(" "):
                 self.ids[piece] = i
-                self.reach[piece[-1]] = max(len(piece), self.reach.get(piece[-1], 0))
+                self.lengths[piece[-3:]] = tuple(sorted({*self.lengths.get(piece[-3:], _SHORT), len(piece)}, reverse=True))
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging its best pair again and again."""
@@ -87,7 +89,7 @@ class Vocabulary:
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each marked word; ``words`` must be sorted. A character
         outside the vocabulary becomes its bytes."""
-        ids, reach, apart = self.ids, self.reach, self.apart
+        ids, lengths, known, apart, size = self.ids, self.lengths, self._apart, self.apart, len(self.texts)
         starts, pieces, before, out = [0], [_NONE], "", []
         for word in words:
             shared, most = 0, min(len(word), len(before))
@@ -96,11 +98,14 @@ class Vocabulary:
             del starts[shared + 1:], pieces[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 start, piece = end - 1, _NONE
-                for begin in range(max(0, end - reach.get(word[end - 1], 0)), end):
-                    found = ids.get(word[begin:end])
-                    if found is not None and apart(pieces[begin], found):
-                        start, piece = begin, found
-                        break
+                for length in lengths.get(word[end - 3 if end > 3 else 0:end], _SHORT):
+                    begin = end - length
+                    found = ids.get(word[begin:end]) if begin >= 0 else None
+                    if found is not None:
+                        allowed = known.get((pieces[begin] + 1) * size + found)
+                        if allowed or allowed is None and apart(pieces[begin], found):
+                            start, piece = begin, found
+                            break
                 starts.append(start)
                 pieces.append(piece)
             path, end = [], len(word)
