@@ -10,7 +10,7 @@ from ledgerlake.functions.periods import indicator_code
 from ledgerlake.operators.grid import SHEET_KEY, null_token, positions
 from ledgerlake.plans.feeds import sheet_spec
 from ledgerlake.plans.reading import feed_rows, finish, mapped_frame
-from ledgerlake.plans.titles import report_dates
+from ledgerlake.plans.titles import report_dates, sheet_report_dates
 from ledgerlake.sources.archive import Inputs
 
 DEFAULT_PLAN_YEAR = 2026
@@ -53,6 +53,14 @@ def fact_balance_sheet(inputs: Inputs, statuses=None, keep_unit: bool = False) -
                   skip_cast=("Ending_Balance", "Beginning_Balance"))
 
 
+def undated_statements(inputs: Inputs) -> DataFrame:
+    """``batch_id`` of every statement whose title gives no date: it cannot be
+    loaded."""
+    found = [sheet_report_dates(feed_rows(inputs, feed, sheet_spec(feed)), profile)
+             for feed, profile in (("fact_income_statement", "income"), ("fact_balance_sheet", "balance"))]
+    return found[0].unionByName(found[1]).filter(F.col("report_date").isNull()).select("batch_id")
+
+
 MONTH_HEADER = r"(?i)^T([0-9]{1,2})$"
 
 

@@ -133,7 +133,8 @@ def _job_counts(inputs: Inputs, feeds: Sequence[str] | None = None) -> tuple[Dat
     counts = []
     columns: dict[str, list[str]] = {}
     for file_id, (make, grain) in jobs.items():
-        if feeds is not None and file_id not in feeds:
+        covered = {file_id, "dim_report_item_b02"} if file_id == "dim_report_item_b01" else {file_id}
+        if feeds is not None and covered.isdisjoint(feeds):
             continue
         df = make()
         columns[file_id] = [c for c in df.columns if c not in PROVENANCE or c == "sheet_name"]

@@ -10,7 +10,7 @@ import pytest
 from grids import inputs, registry_row, sheet
 from pyspark.sql import functions as F
 
-from ledgerlake.plans import rebuild
+from ledgerlake.plans import ingest, rebuild
 from ledgerlake.plans.feeds import OVERWRITE, REPLACE_DAY, REPLACE_MONTH, REPLACE_RANGE, sheet_spec
 
 DAY = dt.date(2026, 1, 20)
@@ -64,3 +64,17 @@ def test_tables_are_written_and_restored(spark, tmp_path, monkeypatch):
     assert [(r["_batch_id"], r["rows"]) for r in now] == [("new", 2)]
     assert [(r["_batch_id"], r["rows"]) for r in then] == [("old", 1)]
     assert spark.read.parquet(str(tmp_path / "then" / "Dim_Warehouse")).select(F.max("Warehouse_Code")).first()[0] == "W1"
+
+
+def test_rollback_replays_the_batch_of_the_date(spark):
+    feeds = ["dim_partner_khach_hang", "fact_income_statement", "dim_warehouse"]
+    rows, registry = [], []
+    for n, (feed, batch, day, lines) in enumerate([(feeds[0], "old", dt.datetime(2026, 1, 5), 1), (feeds[0], "new", dt.datetime(2026, 5, 5), 2),
+                                                   (feeds[1], "undated", dt.datetime(2026, 2, 5), 1)]):
+        spec = sheet_spec(feed)
+        head = [["title"]] * (spec.header_row - 1) + [[f.source for f in spec.fields]]
+        rows += sheet(batch, head + [["01"] * len(spec.fields)] * (spec.data_start - spec.header_row - 1 + lines))
+        registry.append(registry_row(feed, batch, day, n=n))
+    got = ingest.rollback_to_date(inputs(spark, rows, registry), dt.date(2026, 3, 31), feeds).collect()
+    assert {r["file_id"]: (r["result"], r["batch_id"], r["rows_loaded"]) for r in got} == {
+        feeds[0]: ("success", "old", 1), feeds[1]: ("error", "undated", 0), feeds[2]: ("not_found", None, 0)}
