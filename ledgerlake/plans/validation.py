@@ -101,13 +101,16 @@ def _ok_sheets(inputs: Inputs) -> DataFrame:
                           F.col("_top").isNotNull().alias("has_header"))
 
 
-def _job_counts(inputs: Inputs, feeds: Sequence[str] | None = None) -> tuple[DataFrame, dict[str, list[str]]]:
+def _job_counts(inputs: Inputs, feeds: Sequence[str] | None = None,
+                every_list: bool = False) -> tuple[DataFrame, dict[str, list[str]]]:
     """Rows each feed's table job gives per (batch, sheet), and the jobs'
-    output columns; of all feeds or of those given."""
+    output columns; of all feeds or of those given. Partner lists count when
+    current, or all of them with ``every_list``."""
+    lists = inputs.batches.select("batch_id") if every_list else None
     jobs: dict[str, tuple[Callable[[], DataFrame], str]] = {
-        "dim_partner_khach_hang": (lambda: dimensions._partner_side(inputs, "dim_partner_khach_hang")
+        "dim_partner_khach_hang": (lambda: dimensions._partner_side(inputs, "dim_partner_khach_hang", lists)
                                    .withColumn("Partner_Group", F.lit(dimensions.CUSTOMER)), "batch"),
-        "dim_partner_nha_cung_cap": (lambda: dimensions._partner_side(inputs, "dim_partner_nha_cung_cap")
+        "dim_partner_nha_cung_cap": (lambda: dimensions._partner_side(inputs, "dim_partner_nha_cung_cap", lists)
                                      .withColumn("Partner_Group", F.lit(dimensions.SUPPLIER)), "batch"),
         "dim_account": (lambda: dimensions.dim_account(inputs), "batch"),
         "dim_account_number": (lambda: dimensions.dim_account_number(inputs), "batch"),
