@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import (
     cell_functions, dimensions, grid_views, landing, ledgers, registry, reports, statements,
-    ingest, rebuild, transforms, treasury, validation,
+    combined, ingest, rebuild, row_filters, transforms, treasury, validation,
 )
 from ledgerlake.session import scratch_path
 from ledgerlake.sources import workbooks
@@ -377,6 +377,11 @@ def ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = _in(spark, data_dir)
+    return ingest.load_log(i.landed_files, i.batches, RUN_CLOCK, RUN_ID)
+
+
 def rollback_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.rollback_to_date(_in(spark, data_dir), ROLLBACK_DATE)
 
@@ -391,3 +396,44 @@ def restore_tables(spark: SparkSession, data_dir: str, root: str | None = None,
                    as_of: dt.date = ROLLBACK_DATE) -> DataFrame:
     """The same after rolling every feed back to a date."""
     return rebuild.rebuild_tables(_in(spark, data_dir), root or scratch_path(spark, f"tables-{uuid.uuid4().hex}"), as_of)
+
+
+# reports over several loaded tables
+def plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.plan_vs_actual(combined.loaded_tables(_in(spark, data_dir)))
+
+
+def stock_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.stock_month(combined.loaded_tables(_in(spark, data_dir)))
+
+
+def partner_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.partner_position(combined.loaded_tables(_in(spark, data_dir)))
+
+
+def bank_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.bank_exposure(combined.loaded_tables(_in(spark, data_dir)))
+
+
+def key_coverage(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Counts of codes that the dimensions lack; the codes themselves go to the
+    table ``Unknown_Codes`` under ``root``."""
+    return combined.key_coverage(combined.loaded_tables(_in(spark, data_dir)), root or scratch_path(spark, f"tables-{uuid.uuid4().hex}"))
+
+
+def union_feeds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the two tables that several feeds or sheets fill together."""
+    return combined.union_feeds(combined.loaded_tables(_in(spark, data_dir)), root or scratch_path(spark, f"tables-{uuid.uuid4().hex}"))
+
+
+# row filters of the table jobs
+def require_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return row_filters.require_keys(_in(spark, data_dir))
+
+
+def drop_total_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return row_filters.drop_total_rows(_in(spark, data_dir))
+
+
+def keep_numbered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return row_filters.keep_numbered_rows(_in(spark, data_dir))

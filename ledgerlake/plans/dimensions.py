@@ -194,7 +194,7 @@ def product_rows(inputs: Inputs) -> DataFrame:
                      & ~contains_any(F.col("Product_Code"), PRODUCT_TOTAL_WORDS))
 
 
-def dim_product(inputs: Inputs) -> DataFrame:
+def dim_product(inputs: Inputs, extra: Sequence[str] = ()) -> DataFrame:
     """Products of every sheet: one row per code per sheet (preferring a row
     with a unit of measure) and a keyword category."""
     spec = sheet_spec("dim_product")
@@ -202,7 +202,7 @@ def dim_product(inputs: Inputs) -> DataFrame:
     df = dedup_prefer(df, [*SHEET_KEY, "Product_Code"], F.col("Unit_of_Measure").isNotNull())
     df = df.withColumn("Product_Category", classify_keywords(F.col("Product_Name")))
     return finish(df, spec, ("sheet_name", "Product_Code", "Product_Name", "Unit_of_Measure",
-                             "Product_Category"))
+                             "Product_Category", *extra))
 
 
 # Lines that are not report items, by keyword (generic report furniture:

@@ -96,6 +96,13 @@ def remaining(rows: DataFrame, mode: str, date: str | None = None) -> DataFrame:
             .filter(F.col("_last").isNull() | (F.col("_last") <= F.col("turn"))).drop("_key", "_last"))
 
 
+def loaded_rows(inputs: Inputs, feed: str, order: DataFrame, job: Callable[[Inputs], DataFrame] | None = None) -> DataFrame:
+    """The table that ``feed`` fills as all loads of ``order`` leave it, by its
+    job or by ``job``; with ``unit_code``."""
+    rows = (job or JOBS[feed])(inputs).drop("unit_code").join(order, "_batch_id").checkpoint()
+    return remaining(rows, sheet_spec(feed).load_mode, DATE_COLUMNS.get(feed)).drop("turn")
+
+
 def _partners(inputs: Inputs, as_of: dt.date | None) -> DataFrame:
     """The partner table from each unit's current lists, or those of a date; a
     side without one on that date keeps its latest."""
@@ -136,10 +143,7 @@ def rebuild_tables(inputs: Inputs, root: str, as_of: dt.date | None = None) -> D
         if feed == PARTNER_FEEDS[0]:
             write(sheet_spec(feed).table, _partners(inputs, as_of), None)
             return
-        rows = JOBS[feed](inputs)
-        rows = rows.drop("unit_code").join(order, "_batch_id").checkpoint()
-        date = DATE_COLUMNS.get(feed)
-        write(sheet_spec(feed).table, remaining(rows, sheet_spec(feed).load_mode, date).drop("turn"), date)
+        write(sheet_spec(feed).table, loaded_rows(inputs, feed, order), DATE_COLUMNS.get(feed))
 
     for feed in sorted([PARTNER_FEEDS[0], *JOBS], key=lambda f: f not in PRIORITY_FEEDS):
         try:
