@@ -2,7 +2,8 @@
 
 Each function takes a SparkSession and the folder holding the stored tables
 (``sheet_rows.parquet``, ``batches.parquet``, ...) and returns the job's
-result DataFrame without running it; the caller writes or collects it.
+result DataFrame; the caller writes or collects it. Jobs that load tables or
+read several loaded ones run Spark work when called, the others do not.
 """
 
 from __future__ import annotations
