@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import jobs, mixing, ngram_join, pieces, quality, repeats
 from ledgerlake.llm.staging import staged
 
+#: Words from which on a repeated passage is cut, however short they are.
+PASSAGE_WORDS = 51
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that a classifier learned from ``labels`` accepts."""
@@ -29,9 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that also occur elsewhere out of all
-    texts. Characters that a cut goes through are left out."""
-    marked = repeats.mark_repeats(docs, into="_spans")
+    """Cut passages of over 50 words, or of 400 bytes or more, that also occur
+    elsewhere out of all texts. Characters that a cut goes through are left out."""
+    marked = repeats.mark_repeats(docs, into="_spans", words=PASSAGE_WORDS)
     return marked.withColumn("text", repeats.kept_text(F.col("text"), F.col("_spans"))).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

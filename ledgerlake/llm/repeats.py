@@ -18,6 +18,11 @@ times over, so only suffixes at anchors are sorted:
 5. Among suffixes that share a core, the strings at each distance before the
    anchor are equal if the bytes before and after it are. Those found twice
    give the spans to remove.
+
+Passages can also be measured in words: then a string of so many words goes too
+if the same words follow each other elsewhere, however few bytes they have. Such
+strings have anchors among their words, and those with a core that occurs again
+are compared by the hash of all their words.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .buffers import RollingHash, mix64, slices, text_bytes
+from .buffers import RollingHash, mix64, slices, text_bytes, word_ranges
 from .packed import PACKED, exchange, pack, partitions
 from .staging import staged
 
@@ -41,6 +46,8 @@ CORE = LENGTH - WINDOW
 SEED = 16
 #: Text bytes in one sorted run.
 RUN_BYTES = 16 << 20
+#: Places, a power of two, among which a string of words has its anchor.
+WORD_WINDOW = 16
 #: Bits of the fixed-size filter that tells which cores occur again.
 FILTER_BITS = 26
 
@@ -48,6 +55,7 @@ _PLACE_BITS = np.uint64(28)
 _CORE = np.dtype([("core", ">u8"), ("again", "u1")])
 _SPAN = np.dtype([("text", "<i8"), ("start", "<i4"), ("end", "<i4")])
 _ORIGIN = np.dtype([("text", "<i8"), ("place", "<i4")])
+_STRING = np.dtype([("words", "<u8"), ("text", "<i8"), ("start", "<i4"), ("end", "<i4")])
 #: The core's hash, the bytes after it, those before the anchor from right to
 #: left, and how many of both lie within the text.
 _WIDTH = 8 + WINDOW + WINDOW - 1 + 2
@@ -71,6 +79,29 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return place, sums.of(place, place + CORE), np.repeat(texts, [len(x) for x in found])
 
 
+def _joined(hashes: np.ndarray, words: int) -> np.ndarray:
+    """A hash of the ``words`` words from each place on."""
+    total = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
+    for j in range(words if len(total) else 0):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[j:j + len(total)]
+    return mix64(total)
+
+
+def word_strings(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All strings of ``words`` words that lie in one text: the text and bytes of
+    each (text, start, end), its hash, the place of its anchor and the core's hash."""
+    starts, ends, at = word_ranges(data, offsets)
+    hashes, window = RollingHash(data).of(starts, ends), min(WORD_WINDOW, 1 << words.bit_length() - 1)
+    core = _joined(hashes, words - window + 1)
+    low, step = core >> _PLACE_BITS << _PLACE_BITS | np.arange(len(core), dtype=np.uint64), 1
+    while step < window:
+        low, step = np.minimum(low[:-step], low[step:]), 2 * step
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(at))
+    first = np.flatnonzero(np.arange(len(text)) + words <= at[text + 1])
+    anchor = (low[first] & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    return np.column_stack([text[first], starts[first], ends[first + words - 1]]), _joined(hashes, words)[first], anchor, core[anchor]
+
+
 def suffixes(data: np.ndarray, offsets: np.ndarray, place: np.ndarray, core: np.ndarray, text: np.ndarray) -> np.ndarray:
     """A row of ``_WIDTH`` bytes for each anchor; places outside its text are 0."""
     before = np.minimum(place - offsets[text], WINDOW - 1)
@@ -214,15 +245,21 @@ def matches(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return least, most
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
+def repeated_spans(texts: DataFrame, words: int | None = None) -> DataFrame:
     """For each text of ``texts`` (name long, t string; equal texts have equal
     names) with bytes to remove: ``name`` and ``spans``, the starts and ends of
-    its maximal runs of such bytes, one after the other."""
+    its maximal runs of such bytes, one after the other. With ``words``, repeated
+    strings of so many words go too."""
     parts = partitions(texts)
 
     def cores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "t"):
-            core, counts = np.unique(anchors(*text_bytes(batch.column("t")))[1], return_counts=True)
+            data, offsets = text_bytes(batch.column("t"))
+            core = anchors(data, offsets)[1]
+            if words:
+                _, _, place, own = word_strings(data, offsets, words)
+                core = np.concatenate([core, own[np.unique(place, return_index=True)[1]]])
+            core, counts = np.unique(core, return_counts=True)
             out = np.zeros(len(core), _CORE)
             out["core"], out["again"] = core, counts > 1
             yield pack(out, core, parts)
@@ -246,13 +283,16 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         bits[row["first"]:row["first"] + len(own)] |= own
     again = texts.sparkSession.sparkContext.broadcast(bits)
 
+    def occurs_again(core: np.ndarray) -> np.ndarray:
+        slot = core >> np.uint64(64 - FILTER_BITS)
+        return again.value[(slot >> np.uint64(3)).astype(np.int64)] >> (np.uint8(7) - (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, origins, size = [], [], 0
         for batch in slices(batches, "t"):
             data, offsets = text_bytes(batch.column("t"))
             place, core, text = anchors(data, offsets)
-            slot = core >> np.uint64(64 - FILTER_BITS)
-            keep = again.value[(slot >> np.uint64(3)).astype(np.int64)] >> (np.uint8(7) - (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
+            keep = occurs_again(core)
             place, core, text = place[keep], core[keep], text[keep]
             origin = np.zeros(len(place), _ORIGIN)
             origin["text"], origin["place"] = batch.column("name").to_numpy()[text], place - offsets[text]
@@ -292,6 +332,28 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
                 if len(out):
                     yield pack(out, mix64(out["text"]), parts)
 
+    def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "t"):
+            data, offsets = text_bytes(batch.column("t"))
+            where, hashes, _, core = word_strings(data, offsets, words)
+            keep = occurs_again(core)
+            text, start, end = where[keep].T
+            out = np.zeros(len(text), _STRING)
+            out["words"], out["text"] = hashes[keep], batch.column("name").to_numpy()[text]
+            out["start"], out["end"] = start - offsets[text], end - offsets[text]
+            if len(out):
+                yield pack(out, out["words"], parts)
+
+    def equal(found: np.ndarray) -> Iterator[pa.RecordBatch]:
+        found = found[np.argsort(found["words"])]
+        same = found["words"][1:] == found["words"][:-1]
+        found = found[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+        out = np.zeros(len(found), _SPAN)
+        for name in _SPAN.names:
+            out[name] = found[name]
+        if len(out):
+            yield pack(out, mix64(out["text"]), parts)
+
     def unite(found: np.ndarray) -> Iterator[pa.RecordBatch]:
         found = found[np.lexsort((found["start"], found["text"]))]
         # Spans of one text that touch become one: the furthest end so far,
@@ -310,16 +372,19 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     sorted_runs = texts.select("name", "t").mapInArrow(runs, PACKED)
     spans = sorted_runs.repartition(parts, "part").mapInArrow(meet, PACKED)
+    if words:
+        spans = spans.union(exchange(texts.select("name", "t").mapInArrow(strings, PACKED), _STRING, parts, equal))
     return exchange(spans, _SPAN, parts, unite, "name long, spans array<int>")
 
 
-def mark_repeats(documents: DataFrame, text: str = "text", into: str = "spans") -> DataFrame:
+def mark_repeats(documents: DataFrame, text: str = "text", into: str = "spans", words: int | None = None) -> DataFrame:
     """``documents`` with a column ``into``: the starts and ends, in UTF-8
     bytes, of the runs to remove from ``text``, or null if there are none. A
     null text or one shorter than ``LENGTH`` bytes has none. A repeated row is
-    another place of all its strings."""
+    another place of all its strings. With ``words``, strings of so many words
+    that occur again are removed too, also if they are shorter than that."""
     name = F.xxhash64(F.col(text))
-    spans = staged(repeated_spans(documents.select(name.alias("name"), F.col(text).alias("t"))))
+    spans = staged(repeated_spans(documents.select(name.alias("name"), F.col(text).alias("t")), words))
     columns = [F.col(f"d.`{c}`") for c in documents.columns if c != into]
     # The spans grow with the texts: they are never sent to every task.
     joined = documents.alias("d").join(spans.alias("s").hint("merge"), F.xxhash64(F.col(f"d.`{text}`")) == F.col("s.name"), "left")

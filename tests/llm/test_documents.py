@@ -85,6 +85,19 @@ def test_repeated_strings_are_cut_byte_by_byte(documents, rows):
     assert sorted((r["doc_id"], bytes(r["kept"])) for r in got) == sorted(want)
 
 
+def test_repeated_strings_of_words_are_cut_however_short(spark):
+    rng = random.Random(5)
+    long, short = _words(rng, 51, "abcdefghijkl"), _words(rng, 50, "abcdefghijkl")
+    own = [_words(rng, n, "mnopqrst") for n in (30, 90, 70, 40, 60)]
+    assert len(long) < 400
+    texts = [f"{own[0]} {long} {own[1]}", f"{long.replace(' ', chr(10))}\n{own[2]}", f"{own[3]} {short}", f"{short} {own[4]}", "z " * 51, "z " * 52, long[:90], None, ""]
+    # The last of the texts of one letter holds the string of the other twice.
+    want = [f"{own[0]}  {own[1]}", f"\n{own[2]}", *texts[2:4], " ", " ", *texts[6:]]
+    marked = repeats.mark_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), words=51)
+    got = marked.select("doc_id", repeats.kept_text(F.col("text"), F.col("spans")).alias("kept")).collect()
+    assert {r["doc_id"]: r["kept"] for r in got} == dict(enumerate(want))
+
+
 def test_token_counts_are_those_of_whole_texts(documents, rows, vocabulary):
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
     want = sorted((r[0], len((r[1] or "").encode()), len(model.encode(r[1] or ""))) for r in rows)

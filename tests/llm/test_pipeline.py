@@ -20,3 +20,10 @@ def test_stages_hand_documents_on(spark, data_dir):
             assert docs.join(before, "doc_id", "left_anti").isEmpty()
     assert docs.columns == ["doc_id", "ids"]
     assert 0 < docs.count()
+
+
+def test_passages_of_over_50_words_are_cut(spark):
+    passage = " ".join(f"w{i}" for i in range(51))
+    rows = [(1, f"first {passage} text", 0), (2, f"{passage} second", 0), (3, passage[:-4], 0)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
+    assert sorted(map(tuple, cut.collect())) == [(1, "first  text", 11), (2, " second", 7), (3, passage[:-4], len(passage) - 4)]
