@@ -44,17 +44,16 @@ def buckets(vectors: np.ndarray, tables: int = TABLES, projections: int = PROJEC
     return out
 
 
-def pairs(vectors: np.ndarray, sides: np.ndarray, keys: np.ndarray, table: int, copies: np.ndarray,
+def pairs(vectors: np.ndarray, sides: np.ndarray, across: bool, keys: np.ndarray, table: int, copies: np.ndarray,
           cosine: float = COSINE) -> tuple[np.ndarray, np.ndarray]:
     """For each unit vector of a bucket, the copies linked to it for the first
     time in this table, and the first vector that links lead to.
 
-    ``sides`` are the vectors' blocks: if there are two, only pairs between
-    them are new. ``keys`` are the buckets in the tables before this one.
+    ``sides`` are the vectors' blocks: ``across`` two of them, only pairs from
+    one to the other are new, even if only one has vectors. ``keys`` are the buckets in the tables before this one.
     """
     rows = len(vectors)
     near, links = np.zeros((rows, rows), bool), np.zeros(rows, np.int64)
-    across = sides.min() != sides.max()
     for a in range(0, rows, 64):
         hit = vectors[a:a + 64] @ vectors.T >= cosine
         if across:
@@ -127,8 +126,8 @@ def link(embeddings: DataFrame, cosine: float = COSINE, vector: str = "embedding
                 low, high = np.minimum(side[row], other), np.maximum(side[row], other)
                 block = mix64(bucket[row] + (low << 20 | high).astype(np.uint64)).view(np.int64)
                 part = batch.select(["node", "copies", "unit", "places"]).take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(np.full(len(row), table, np.int32)), pa.array(side[row]), *part.columns],
-                                                 ["block", "tab", "side", "node", "copies", "unit", "places"])
+                yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(np.full(len(row), table, np.int32)), pa.array(side[row]), pa.array(low != high), *part.columns],
+                                                 ["block", "tab", "side", "across", "node", "copies", "unit", "places"])
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -151,13 +150,14 @@ def link(embeddings: DataFrame, cosine: float = COSINE, vector: str = "embedding
             unit = np.frombuffer(b"".join(part.column("unit").to_pylist()), np.float64).reshape(b - a, -1)
             places = np.frombuffer(b"".join(part.column("places").to_pylist()), np.uint64).reshape(b - a, -1)
             names = part.column("node").to_numpy()
-            links, label = pairs(unit, part.column("side").to_numpy(), places, part.column("tab")[0].as_py(), part.column("copies").to_numpy(), cosine)
+            links, label = pairs(unit, part.column("side").to_numpy(), part.column("across")[0].as_py(), places,
+                                 part.column("tab")[0].as_py(), part.column("copies").to_numpy(), cosine)
             some = (links > 0) | (label != np.arange(b - a))
             out.append((names[some], links[some], names[label[some]]))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["node", "links", "root"])
 
-    dealt = placed.mapInArrow(deal, "block long, tab int, side long, node long, copies long, unit binary, places binary")
+    dealt = placed.mapInArrow(deal, "block long, tab int, side long, across boolean, node long, copies long, unit binary, places binary")
     found = staged(dealt.repartition(parts, "block").sortWithinPartitions("block").mapInArrow(check, "node long, links long, root long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected(found.select(F.col("node").alias("a"), F.col("root").alias("b")))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from ledgerlake.llm import components, embedding_links
 
@@ -22,8 +23,10 @@ def _near(rows: list[tuple]) -> dict[int, set[int]]:
             for k, v, g in units}
 
 
-def test_links_equal_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("crowded_bits", [20, 1])  # with 1, small buckets are split as crowded ones are
+def test_links_equal_all_pairs(spark, monkeypatch, crowded_bits):
     monkeypatch.setattr(embedding_links, "BLOCK_NODES", 16)  # so that the crowd below is split
+    monkeypatch.setattr(embedding_links, "CROWDED_BITS", crowded_bits)
     random = np.random.default_rng(4)
     centre = random.normal(size=16)
     vectors = [*(centre + random.normal(size=(70, 16)) * 0.15), *random.normal(size=(40, 16)), centre, centre]
