@@ -117,8 +117,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray,
     """
     hashes, at = word_hashes(data, offsets)
     counts = np.diff(at)
-    total = np.zeros(max(0, len(hashes)), np.uint64)
-    for j in range(words):
+    total = np.zeros(len(hashes), np.uint64)
+    for j in range(min(words, len(hashes))):
         factor = np.uint64(pow(int(_BASE), j + 1, 1 << 64))
         total[:len(hashes) - j] += hashes[j:] * factor
     sizes = np.where(counts >= words, counts - words + 1, np.minimum(counts, 1))

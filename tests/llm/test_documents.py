@@ -10,11 +10,12 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import fingerprints, language, language_model, mixing, ngram_join, pieces, quality, repeats, tokens
+from ledgerlake.llm import buffers, fingerprints, language, language_model, mixing, ngram_join, pieces, quality, repeats, tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double"
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -69,6 +70,13 @@ def test_jaccard_join_finds_every_link(documents, rows):
     assert sorted(map(tuple, ngram_join.join(documents).collect())) == want
 
 
+@pytest.mark.parametrize("words", range(7))
+def test_a_lone_text_of_few_words_has_shingles(words):
+    data, offsets = buffers.text_bytes(pa.array([" ".join("abcdefg"[:words])]))
+    hashes, at = buffers.shingle_sets(data, offsets)
+    assert len(set(hashes.tolist())) == at[-1] == (words - 4 if words > 4 else min(words, 1))
+
+
 def test_repeated_strings_are_cut_byte_by_byte(documents, rows):
     texts = [(r[1] or "").encode() for r in rows]
     counts = Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
