@@ -3,7 +3,8 @@
 A run of ``ANCHOR_BYTES`` bytes is an anchor if the smallest hash among its
 shorter runs lies at its first or last place. That depends on nothing outside
 the run, so an edit moves only the anchors it touches, and every stretch of
-text keeps some. A fingerprint holds the anchors with the lowest hashes and
+text keeps some. A fingerprint holds the anchors with hashes below a threshold,
+so that it grows with the text, but at least the lowest ones of a short text, and
 their places; two texts are alike as far as their anchors match at one offset.
 """
 
@@ -25,8 +26,10 @@ INNER_BYTES = 9
 #: Inner runs in an anchor, a power of two.
 PLACES = 16
 ANCHOR_BYTES = INNER_BYTES + PLACES - 1
-#: Anchors that a fingerprint keeps.
+#: Anchors that a fingerprint keeps at least, if the text has them, and the hash
+#: below which it keeps all: one in 16, or one for about 128 bytes.
 KEPT = 48
+THRESHOLD = 1 << 28
 #: How far the offsets of matching anchors may differ, as a share of the text.
 DRIFT = 0.1
 #: Ranges of documents for each partition, to even out their sizes.
@@ -64,8 +67,8 @@ def fingerprints(texts: pa.Array) -> list[np.ndarray]:
             out.append(np.array([(whole[i], 0)] if lengths[i] else [], _ANCHOR))
             continue
         own = anchors[a:b]
-        _, first = np.unique(own["hash"], return_index=True)
-        out.append(own[first[:KEPT]])
+        values, first = np.unique(own["hash"], return_index=True)
+        out.append(own[first[:max(KEPT, np.searchsorted(values, THRESHOLD))]])
     return out
 
 
@@ -76,8 +79,9 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
         return float(len(a) == len(b))
     common, i, j = np.intersect1d(a["hash"], b["hash"], assume_unique=True, return_indices=True)
     union = np.union1d(a["hash"], b["hash"])
-    if len(a) >= KEPT or len(b) >= KEPT:
-        union = union[:KEPT]  # beyond that only one of the two would be known
+    for own in (a, b):
+        if len(own) >= KEPT:  # beyond that only the other's anchors would be known
+            union = union[union <= max(own["hash"][-1], THRESHOLD - 1)]
     known = common <= union[-1]
     if not known.any():
         return 0.0

@@ -147,6 +147,16 @@ def test_fingerprints_follow_the_next_document(documents, rows):
     assert 0.3 < long["near_edited"] < 0.7 and long["near_next"] < 0.1
 
 
+def test_fingerprints_of_long_texts_see_a_small_common_section():
+    rng = random.Random(6)
+    section = _words(rng, 1000)
+    texts = [f"{_words(rng, 10000)} {section} {_words(rng, 10000)}" for _ in range(2)]
+    a, b, short = fingerprints.fingerprints(pa.array([*texts, section]))
+    assert len(set(a["hash"]) & set(b["hash"])) >= 15
+    assert 0.02 < fingerprints.likeness(a, b) < 0.1
+    assert fingerprints.likeness(a, a) == 1 and len(short) == 48
+
+
 def test_mix_meets_every_budget_and_repeats(documents, rows):
     got = mixing.mix(documents).collect()
     assert sorted((r["doc_id"], r["size"]) for r in got) == sorted((r[0], len(WORD.findall((r[1] or "").encode()))) for r in rows)
