@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import embedding_links, fingerprints, language, language_model, mixing, ngram_join, pieces, quality, repeats, tokens
+from . import collocations, embedding_links, fingerprints, language, language_model, mixing, ngram_join, pieces, quality, repeats, tokens
 
 VOCABULARY = "piece_bpe_32k.model"
 #: Documents that score less are of low quality.
@@ -106,3 +106,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = marked.withColumn("kept", repeats.kept_bytes(F.col("text"), F.col("spans")))
     return kept.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
                        F.coalesce(F.array_size("spans") / 2, F.lit(0)).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that most exceed chance, of those that
+    occur 100 times or more: ``lang``, ``rank``, ``phrase``, its count ``a``,
+    those of its parts ``l`` and ``r``, the language's words ``n``, ``score``."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
