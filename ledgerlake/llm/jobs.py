@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import collocations, embedding_links, fingerprints, language, language_model, mixing, ngram_join, pieces, quality, repeats, tokens
+from . import collocations, credentials, embedding_links, fingerprints, language, language_model, mixing, ngram_join, pieces, quality, repeats, tokens
 
 VOCABULARY = "piece_bpe_32k.model"
 #: Documents that score less are of low quality.
@@ -113,3 +113,19 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     occur 100 times or more: ``lang``, ``rank``, ``phrase``, its count ``a``,
     those of its parts ``l`` and ``r``, the language's words ``n``, ``score``."""
     return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document: ``doc_id``, how many show by themselves
+    (``n_assign``, ``n_access``, ``n_hex``), a digest of those, and all ``spans``
+    as ``kind:start:end``, with the weak parts that complete each other."""
+    found = _table(spark, data_dir, "documents").select("doc_id", credentials.secret_spans(F.col("text")).alias("found"))
+    plain = credentials.KINDS[:3]
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, plain), F.sha2(joined(F.filter("found", lambda s: s["kind"].isin(*plain))), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
