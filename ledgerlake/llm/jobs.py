@@ -13,9 +13,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import collocations, credentials, embedding_links, fingerprints, language, language_model, mixing, ngram_join, pieces, quality, repeats, tokens
+from . import alignments, collocations, credentials, embedding_links, fingerprints, language, language_model, mixing, ngram_join, pieces, quality, repeats, tokens
 
 VOCABULARY = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 #: Documents that score less are of low quality.
 LEAST_QUALITY = 0.3
 
@@ -129,3 +130,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, plain), F.sha2(joined(F.filter("found", lambda s: s["kind"].isin(*plain))), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies cover each document: ``doc_id``,
+    ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``n_best``, ``count_sum`` and
+    ``groups_sha256`` (empty for a text without tokens)."""
+    aligned = alignments.align(_table(spark, data_dir, "documents"), a_file or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY), b_file or vocabulary_file())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    digested = aligned.withColumn("groups_sha256", digest).drop("groups")
+    return alignments.link_statistics(digested).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
