@@ -17,9 +17,11 @@ The other pairs, none of them frequent, meet their counts in a join.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +37,16 @@ KEPT_WINDOWS = 300_000
 COMMON = 1 << 20
 #: Links that a task holds before it merges their counts.
 HELD = 1 << 22
+#: Text bytes encoded in one call.
 TEXT_BYTES = 1 << 20
+#: Characters from which on a text, like one with uncommon characters, which
+#: libraries may class differently, is left to the vocabulary's own library.
+LONG_TEXT = 100_000
+_UNCOMMON = re.compile("[^\x00-\u04ff\u2010-\u2027]")
+#: How byte-level vocabularies split words.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, groups string, pairs binary, times binary")
+_ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs binary, times binary"
 
 
 def _byte_level(piece: str) -> bytes:
@@ -50,6 +59,22 @@ _PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_OF = {chr(b): b for b in _PLAIN} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in _PLAIN)}
 
 
+def _ranked_encoder(model_file: str, pieces: list[bytes]) -> Callable[[str], list[int]] | None:
+    """A quicker encoder with the same result, for a vocabulary whose pieces are
+    numbered in the order of their merges and whose words are split as usual."""
+    import tiktoken
+
+    with open(model_file, encoding="utf-8") as f:
+        parts = json.load(f)
+    merges = [m.split(" ") if isinstance(m, str) else m for m in parts["model"].get("merges", [])]
+    split = parts["pre_tokenizer"] or {}
+    plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"] and not parts["normalizer"]
+    if not plain or [_byte_level(a + b) for a, b in merges] != pieces[256:256 + len(merges)]:
+        return None
+    ranks = {piece: i for i, piece in enumerate(pieces[:256 + len(merges)])}
+    return tiktoken.Encoding("ranked", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class Side:
     """One tokenizer: encodes texts, and knows the bytes of each token."""
 
@@ -65,7 +90,14 @@ class Side:
             added = model.get_added_tokens_decoder()
             pieces = [model.id_to_token(i) for i in range(model.get_vocab_size())]
             self.bytes = [p.encode() if i in added else _byte_level(p) for i, p in enumerate(pieces)]
-            self.encode = lambda texts: [e.ids for e in model.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+            ranked = _ranked_encoder(model_file, self.bytes)
+
+            def encode(texts: list[str]) -> list[list[int]]:
+                quick = [ranked is not None and len(t) <= LONG_TEXT and not _UNCOMMON.search(t) for t in texts]
+                others = iter(model.encode_batch_fast([" " + t for t, q in zip(texts, quick) if not q], add_special_tokens=False))
+                return [ranked(" " + t) if q else next(others).ids for t, q in zip(texts, quick)]
+
+            self.encode = encode
         else:
             import sentencepiece
 
@@ -105,34 +137,39 @@ class Windows:
             ids = a_data[start_a:end_a], b_data[start_b:end_b]
             number = known.get(ids)
             if number is None:
-                number = known[ids] = self._align(*(np.frombuffer(x, "<u2").tolist() for x in ids))
+                number = known[ids] = self._align(*[memoryview(x).cast("H").tolist() for x in ids])
             out.append(number)
             start_a, start_b = end_a, end_b
         return out
 
     def _align(self, a: list[int], b: list[int]) -> int:
         sizes_a, sizes_b = self._sizes
-        groups, own_a, own_b = [], [str(a[0])], [str(b[0])]
-        i = j = 0
-        end_a, end_b = sizes_a[a[0]], sizes_b[b[0]]
-        self.links.append(a[0] << 16 | b[0])
-        while i + 1 < len(a) or j + 1 < len(b):
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            if step_a and step_b:
-                groups.append(",".join(own_a) + "|" + ",".join(own_b))
-                own_a, own_b = [], []
-            if step_a:
-                i += 1
-                end_a += sizes_a[a[i]]
-                own_a.append(str(a[i]))
-            if step_b:
-                j += 1
-                end_b += sizes_b[b[j]]
-                own_b.append(str(b[j]))
-            self.links.append(a[i] << 16 | b[j])
-        groups.append(",".join(own_a) + "|" + ",".join(own_b))
-        self.groups.append(";".join(groups))
-        self.n_groups.append(len(groups))
+        rest_a, rest_b = iter(a), iter(b)
+        id_a, id_b = next(rest_a), next(rest_b)
+        links, text, n_groups = [id_a << 16 | id_b], [f"{id_a}"], 1
+        own_b, ahead = f"|{id_b}", sizes_a[id_a] - sizes_b[id_b]  # bytes that A's token ends after B's
+        for _ in range(len(a) + len(b) - 2):
+            if ahead > 0:
+                id_b = next(rest_b)
+                ahead -= sizes_b[id_b]
+                own_b += f",{id_b}"
+            elif ahead < 0:
+                id_a = next(rest_a)
+                ahead += sizes_a[id_a]
+                text.append(f",{id_a}")
+            else:
+                id_a, id_b = next(rest_a, None), next(rest_b, None)
+                if id_a is None:
+                    break
+                ahead = sizes_a[id_a] - sizes_b[id_b]
+                text.append(f"{own_b};{id_a}")
+                own_b = f"|{id_b}"
+                n_groups += 1
+            links.append(id_a << 16 | id_b)
+        text.append(own_b)
+        self.links.extend(links)
+        self.groups.append("".join(text))
+        self.n_groups.append(n_groups)
         self.link_ends.append(len(self.links))
         return len(self.groups) - 1
 
