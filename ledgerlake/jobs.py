@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import (
     cell_functions, dimensions, grid_views, landing, ledgers, registry, reports, statements,
-    combined, ingest, rebuild, row_filters, transforms, treasury, validation,
+    combined, ingest, landing_load, rebuild, row_filters, transforms, treasury, validation,
 )
 from ledgerlake.session import scratch_path
 from ledgerlake.sources import workbooks
@@ -383,6 +383,18 @@ def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_log(i.landed_files, i.batches, RUN_CLOCK, RUN_ID)
 
 
+def load_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the landed files into the stored tables under ``root`` and return what
+    those hold per unit and source file. Tables that are not there yet are first
+    filled from the archive; without ``root`` they go to a new scratch folder."""
+    i = _in(spark, data_dir)
+    root = root or scratch_path(spark, f"tables-{uuid.uuid4().hex}")
+    landing_load.store_tables(i, root)
+    landing_load.load_landing(i, root, RUN_CLOCK, RUN_ID)
+    new = _in(spark, root).batches.withColumnRenamed("batch_id", "_batch_id")
+    return landing_load.stored_contents(i, root, new)
+
+
 def rollback_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.rollback_to_date(_in(spark, data_dir), ROLLBACK_DATE)
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from ledgerlake.sources.archive import Inputs, unit_of_path
 log = logging.getLogger(__name__)
 
 PARTNER_FEEDS = ("dim_partner_khach_hang", "dim_partner_nha_cung_cap")
+PARTNER_TABLE = sheet_spec(PARTNER_FEEDS[0]).table
 
 # The job that fills each table, by the first feed that loads it.
 JOBS: dict[str, Callable[[Inputs], DataFrame]] = {
@@ -76,23 +78,39 @@ def load_order(inputs: Inputs, as_of: dt.date | None = None) -> DataFrame:
         F.max(F.struct("again", "created_at", "batch_id")).alias("turn"))
 
 
-def remaining(rows: DataFrame, mode: str, date: str | None = None) -> DataFrame:
-    """The rows left after all loads. ``rows`` has ``unit_code``, ``_batch_id``
-    and ``turn`` beside the table's columns. A dated load without any date
-    changes nothing; rows without a date stay."""
-    loads = rows.groupBy("_batch_id", "unit_code", "turn")
+def claim_key(mode: str, date: str | None = None) -> Column:
+    """What must be claimed for a row to be replaced: its day or month, its report
+    type, or anything."""
+    if date is None:
+        return F.col("Report_Type") if mode == REPLACE_WHERE else F.lit("all")
+    return F.trunc(date, "month") if mode == REPLACE_MONTH else F.col(date)
+
+
+def _bounds(rows: DataFrame, date: str) -> DataFrame:
+    """The first and last date of every load that has any."""
+    return rows.groupBy("_batch_id", "unit_code", "turn").agg(F.min(date).alias("_lo"), F.max(date).alias("_hi")).filter("_lo is not null")
+
+
+def claimed_keys(rows: DataFrame, mode: str, date: str | None = None) -> DataFrame:
+    """``unit_code, _key, _last``: all that the loads replace, with the turn of the
+    last load that does."""
     if date is None:
-        key: Column = F.col("Report_Type") if mode == REPLACE_WHERE else F.lit("all")
-        claims = rows.select("unit_code", "turn", key.alias("_key"))
+        claims = rows.select("unit_code", "turn", claim_key(mode).alias("_key"))
     else:
-        bounds = loads.agg(F.min(date).alias("_lo"), F.max(date).alias("_hi")).filter("_lo is not null")
-        key = F.trunc(date, "month") if mode == REPLACE_MONTH else F.col(date)
         claimed = {REPLACE_RANGE: F.explode(F.sequence("_lo", "_hi")), REPLACE_DAY: F.col("_hi"),
                    REPLACE_MONTH: F.trunc("_hi", "month")}[mode]
-        claims = bounds.select("unit_code", "turn", claimed.alias("_key"))
-        rows = rows.join(bounds.select("_batch_id"), "_batch_id", "left_semi")
-    last = claims.groupBy("unit_code", "_key").agg(F.max("turn").alias("_last"))
-    return (rows.withColumn("_key", key).join(last, ["unit_code", "_key"], "left")
+        claims = _bounds(rows, date).select("unit_code", "turn", claimed.alias("_key"))
+    return claims.groupBy("unit_code", "_key").agg(F.max("turn").alias("_last"))
+
+
+def remaining(rows: DataFrame, mode: str, date: str | None = None) -> DataFrame:
+    """The rows left after all loads. ``rows`` has ``unit_code``, ``_batch_id``
+    and ``turn`` beside the table's columns. A dated load without any date
+    changes nothing; rows without a date stay."""
+    last = claimed_keys(rows, mode, date)
+    if date is not None:
+        rows = rows.join(_bounds(rows, date).select("_batch_id"), "_batch_id", "left_semi")
+    return (rows.withColumn("_key", claim_key(mode, date)).join(last, ["unit_code", "_key"], "left")
             .filter(F.col("_last").isNull() | (F.col("_last") <= F.col("turn"))).drop("_key", "_last"))
 
 
@@ -118,17 +136,25 @@ def _partners(inputs: Inputs, as_of: dt.date | None) -> DataFrame:
     return dimensions.dim_partner(inputs, current)
 
 
+def target_tables(inputs: Inputs, as_of: dt.date | None = None) -> Iterator[tuple[str, str | None, Callable[[], DataFrame]]]:
+    """Every target table with its date column and a function that gives its rows
+    after all loads. Tables that other jobs read come first."""
+    ensure_checkpoint_dir(inputs.spark)
+    order = load_order(inputs, as_of).checkpoint()
+    for feed in sorted([PARTNER_FEEDS[0], *JOBS], key=lambda f: f not in PRIORITY_FEEDS):
+        rows = partial(_partners, inputs, as_of) if feed == PARTNER_FEEDS[0] else partial(loaded_rows, inputs, feed, order)
+        yield sheet_spec(feed).table, DATE_COLUMNS.get(feed), rows
+
+
 def rebuild_tables(inputs: Inputs, root: str, as_of: dt.date | None = None) -> DataFrame:
     """Write every target table under ``root`` as loading all good batches in
     order leaves it; with ``as_of``, as it stands after rolling every feed
     back to that date.
 
     Returns what the tables hold: ``target_table, unit_code, _batch_id, rows,
-    first_date, last_date``. Tables that other jobs read come first. A table
-    whose job fails is logged and left out; the others are written.
+    first_date, last_date``. A table whose job fails is logged and left out; the
+    others are written.
     """
-    ensure_checkpoint_dir(inputs.spark)
-    order = load_order(inputs, as_of).checkpoint()
     summary = []
 
     def write(table: str, rows: DataFrame, date: str | None) -> None:
@@ -139,17 +165,11 @@ def rebuild_tables(inputs: Inputs, root: str, as_of: dt.date | None = None) -> D
         summary.append(stored.groupBy(F.lit(table).alias("target_table"), "unit_code", "_batch_id").agg(
             F.count(F.lit(1)).alias("rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date")))
 
-    def load(feed: str) -> None:
-        if feed == PARTNER_FEEDS[0]:
-            write(sheet_spec(feed).table, _partners(inputs, as_of), None)
-            return
-        write(sheet_spec(feed).table, loaded_rows(inputs, feed, order), DATE_COLUMNS.get(feed))
-
-    for feed in sorted([PARTNER_FEEDS[0], *JOBS], key=lambda f: f not in PRIORITY_FEEDS):
+    for table, date, rows in target_tables(inputs, as_of):
         try:
-            load(feed)
+            write(table, rows(), date)
         except Exception:
-            log.exception("%s could not be loaded", os.path.join(root, sheet_spec(feed).table))
+            log.exception("%s could not be loaded", os.path.join(root, table))
     if not summary:
         raise RuntimeError("no table could be loaded")
     out = summary[0]
