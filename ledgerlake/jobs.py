@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import (
     cell_functions, dimensions, grid_views, landing, ledgers, registry, reports, statements,
-    combined, ingest, landing_load, rebuild, row_filters, transforms, treasury, validation,
+    combined, histories, ingest, landing_load, rebuild, row_filters, transforms, treasury, validation,
 )
 from ledgerlake.session import scratch_path
 from ledgerlake.sources import workbooks
@@ -163,6 +163,7 @@ RUN_CLOCK = dt.datetime(2026, 7, 10, 0, 0, 0)
 RUN_ID = "scheduled__2026-07-10T00:00:00"
 AS_OF_DATE = dt.date(2026, 7, 10)
 ROLLBACK_DATE = dt.date(2026, 3, 31)
+AGING_DATE = dt.date(2026, 6, 30)
 
 
 # cell functions
@@ -439,6 +440,21 @@ def union_feeds(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return combined.union_feeds(combined.loaded_tables(_in(spark, data_dir)), root or scratch_path(spark, f"tables-{uuid.uuid4().hex}"))
 
 
+# reports over all batches ever loaded
+def lost_vouchers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Vouchers that later loads deleted, by the batch that did; their lines go to
+    the table ``Lost_Vouchers`` under ``root``."""
+    return histories.lost_vouchers(_in(spark, data_dir), root or scratch_path(spark, f"tables-{uuid.uuid4().hex}"))
+
+
+def receivables_aging(spark: SparkSession, data_dir: str, as_of: dt.date = AGING_DATE) -> DataFrame:
+    return histories.receivables_aging(_in(spark, data_dir), as_of)
+
+
+def list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.list_changes(_in(spark, data_dir))
+
+
 # row filters of the table jobs
 def require_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_filters.require_keys(_in(spark, data_dir))
