@@ -19,6 +19,8 @@ VOCABULARY = "piece_bpe_32k.model"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 #: Documents that score less are of low quality.
 LEAST_QUALITY = 0.3
+#: Words from which on a passage that occurs elsewhere counts as repeated.
+PASSAGE_WORDS = 51
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,12 +103,17 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes or more
     that occur elsewhere too: ``doc_id``, ``n_bytes``, ``n_removed``,
-    ``n_spans`` and ``kept_sha256``."""
-    marked = repeats.mark_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    ``n_spans`` and ``kept_sha256``. ``n_passages`` counts the passages of over 50
+    words that occur elsewhere, also those of fewer bytes, which stay."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    marked = repeats.mark_repeats(documents)
+    passages = repeats.repeated_word_passages(documents, PASSAGE_WORDS)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     kept = marked.withColumn("kept", repeats.kept_bytes(F.col("text"), F.col("spans")))
-    return kept.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
-                       F.coalesce(F.array_size("spans") / 2, F.lit(0)).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    digests = kept.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+                          F.coalesce(F.array_size("spans") / 2, F.lit(0)).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                          F.xxhash64("text").alias("name"))
+    return digests.join(passages.hint("merge"), "name", "left").drop("name").fillna(0, ["n_passages"])
 
 
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

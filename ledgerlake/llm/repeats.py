@@ -245,17 +245,17 @@ def matches(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return least, most
 
 
-def repeated_spans(texts: DataFrame, words: int | None = None) -> DataFrame:
+def repeated_spans(texts: DataFrame, words: int | None = None, by_bytes: bool = True) -> DataFrame:
     """For each text of ``texts`` (name long, t string; equal texts have equal
     names) with bytes to remove: ``name`` and ``spans``, the starts and ends of
     its maximal runs of such bytes, one after the other. With ``words``, repeated
-    strings of so many words go too."""
+    strings of so many words go too; without ``by_bytes`` only those do."""
     parts = partitions(texts)
 
     def cores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "t"):
             data, offsets = text_bytes(batch.column("t"))
-            core = anchors(data, offsets)[1]
+            core = anchors(data, offsets)[1] if by_bytes else np.zeros(0, np.uint64)
             if words:
                 _, _, place, own = word_strings(data, offsets, words)
                 core = np.concatenate([core, own[np.unique(place, return_index=True)[1]]])
@@ -370,10 +370,12 @@ def repeated_spans(texts: DataFrame, words: int | None = None) -> DataFrame:
         offsets = np.append(2 * texts, len(flat)).astype(np.int32)
         yield pa.RecordBatch.from_arrays([pa.array(found["text"][starts][texts]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], ["name", "spans"])
 
-    sorted_runs = texts.select("name", "t").mapInArrow(runs, PACKED)
-    spans = sorted_runs.repartition(parts, "part").mapInArrow(meet, PACKED)
+    found = []
+    if by_bytes:
+        found.append(texts.select("name", "t").mapInArrow(runs, PACKED).repartition(parts, "part").mapInArrow(meet, PACKED))
     if words:
-        spans = spans.union(exchange(texts.select("name", "t").mapInArrow(strings, PACKED), _STRING, parts, equal))
+        found.append(exchange(texts.select("name", "t").mapInArrow(strings, PACKED), _STRING, parts, equal))
+    spans = found[0].union(found[1]) if len(found) > 1 else found[0]
     return exchange(spans, _SPAN, parts, unite, "name long, spans array<int>")
 
 
@@ -391,6 +393,14 @@ def mark_repeats(documents: DataFrame, text: str = "text", into: str = "spans",
     return joined.select(*columns, F.col("s.spans").alias(into))
 
 
+def repeated_word_passages(documents: DataFrame, words: int, text: str = "text") -> DataFrame:
+    """``name`` (the text's ``xxhash64``) and ``n_passages`` of every text with
+    passages of ``words`` words or more that occur elsewhere too, however few bytes
+    they have. Passages that overlap or touch count as one."""
+    spans = staged(repeated_spans(documents.select(F.xxhash64(F.col(text)).alias("name"), F.col(text).alias("t")), words, by_bytes=False))
+    return spans.select("name", (F.array_size("spans") / 2).cast("long").alias("n_passages"))
+
+
 def _kept(text: pd.Series, spans: pd.Series) -> pd.Series:
     def cut(value: str | None, found: np.ndarray | None) -> bytes:
         data = b"" if value is None else value.encode()
