@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlake.llm import alignments, collocations, credentials
+from ledgerlake.llm import alignments, collocations, credentials, repeats
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, spans int"
 PLAIN = {
@@ -140,3 +140,17 @@ def test_empty_tables_give_empty_results(spark, models):
     assert collocations.collocations(empty).count() == 0
     assert alignments.link_statistics(alignments.align(empty, *models)).count() == 0
     assert empty.select(credentials.secret_spans(F.col("text"))).count() == 0
+
+
+def test_short_repeated_passages_are_counted(spark):
+    rng = random.Random(8)
+
+    def words(n: int) -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=3)) for _ in range(n))
+
+    passage, short = words(51), words(50)  # both far below 400 bytes
+    texts = [None, "", f"{words(30)} {passage} {words(9)}", f"{passage}\n{words(40)}", f"{words(20)} {short}", f"{short} {words(20)}", words(90)]
+    rows = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
+    found = {r["name"]: r["n_passages"] for r in repeats.repeated_word_passages(rows, 51).collect()}
+    names = [r[0] for r in rows.orderBy("doc_id").select(F.xxhash64("text")).collect()]
+    assert {i: found[n] for i, n in enumerate(names) if n in found} == {2: 1, 3: 1}
