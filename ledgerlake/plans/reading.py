@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.cast import cast_declared
 from ledgerlake.operators.grid import SHEET_KEY, header_names, null_token
 from ledgerlake.plans.feeds import SheetSpec, feed
+from ledgerlake.plans.limits import carried, judge_numbers, judge_texts
 from ledgerlake.sources.archive import Inputs, base_name, unit_of_path
 
 # Columns that say where a row comes from. They are filled in blank rows too.
@@ -90,6 +91,7 @@ def mapped_frame(rows: DataFrame, spec: SheetSpec, keep_cells: bool = False,
                                           F.get(F.col("cells"), F.col(f"_pos_{i}"))))
               for i, f in enumerate(spec.fields)}
     out = joined.withColumns(mapped).drop(*field_positions(F.col("header"), spec))
+    out = judge_numbers(out, spec)
     if keep_cells:
         out = out.withColumn("cells", F.transform("cells", lambda c: null_token(c)))
     else:
@@ -123,8 +125,8 @@ def finish(df: DataFrame, spec: SheetSpec, columns: Sequence[str],
            lineage: Sequence[str] = ("_batch_id", "_source_file"),
            skip_cast: Sequence[str] = ()) -> DataFrame:
     """Cast, drop all-null rows and project the job's output columns."""
-    out = cast_mapped(df, spec, skip=skip_cast)
+    out = cast_mapped(judge_texts(df, spec, columns), spec, skip=skip_cast)
     out = drop_all_null(out, columns)
     if "_batch_id" in lineage and "_batch_id" not in out.columns:
         out = out.withColumn("_batch_id", F.col("batch_id"))
-    return out.select(*columns, *lineage)
+    return out.select(*columns, *lineage, *carried(out))

@@ -10,6 +10,7 @@ from ledgerlake.functions.cast import as_decimal, as_double, is_number, parse_ra
 from ledgerlake.functions.text import TOTAL_WORDS, clean_code, contains_any
 from ledgerlake.operators.grid import SHEET_KEY, cut_at_marker, fill_down, null_token, row_id
 from ledgerlake.plans.feeds import CREDIT_SIDE_SHEET, sheet_spec
+from ledgerlake.plans.limits import carried, judge_texts
 from ledgerlake.plans.reading import feed_rows, finish, mapped_frame, mapped_headers, read_feed
 from ledgerlake.sources.archive import Inputs
 
@@ -182,7 +183,7 @@ def fact_credit_limit_summary(inputs: Inputs, statuses=None) -> DataFrame:
     row are added (in order of first appearance) with remaining = limit −
     principal; rows numbered, then bank codes upper-cased."""
     spec = sheet_spec("fact_credit_limit_summary")
-    main = preferred_lookup(inputs, statuses)
+    main = judge_texts(preferred_lookup(inputs, statuses), spec, CREDIT_COLUMNS)
     main = main.withColumns({
         "Granted_Limit": as_decimal(F.col("Granted_Limit")),
         "Principal_Balance": as_decimal(F.col("Principal_Balance")),
@@ -212,12 +213,12 @@ def fact_credit_limit_summary(inputs: Inputs, statuses=None) -> DataFrame:
         F.lit(1).alias("_part"), F.col("first_row").alias("_ord"))
     cols = ["batch_id", "_source_file", "Bank_Code", "Granted_Limit", "Principal_Balance",
             "Remaining_Disbursement", "Credit_Limit", "Limit_Type", "Interest_Rate", "_part", "_ord"]
-    both = main.select(*cols).unionByName(extra.select(*cols))
+    both = main.select(*cols, *carried(main)).unionByName(extra.select(*cols), allowMissingColumns=True)
     both = both.withColumn("ID", F.row_number().over(
         Window.partitionBy("batch_id").orderBy("_part", "_ord")))
     both = both.withColumns({"Bank_Code": F.upper(F.col("Bank_Code")),
                              "_batch_id": F.col("batch_id")})
-    return both.select(*CREDIT_COLUMNS, "_batch_id", "_source_file")
+    return both.select(*CREDIT_COLUMNS, "_batch_id", "_source_file", *carried(both))
 
 
 def cut_rows(inputs: Inputs, statuses=None) -> DataFrame:

@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, BooleanType, IntegerType, StringType, StructField, StructType,
 )
 
-from ledgerlake.functions.cast import numeric_shape, strip
-from ledgerlake.operators.grid import SHEET_KEY, header_row_names, null_token, two_row_names
+from ledgerlake.operators.grid import SHEET_KEY, header_row_names, two_row_names
 from ledgerlake.plans import dimensions, ledgers, statements, treasury
 from ledgerlake.plans.feeds import FEEDS
+from ledgerlake.plans.limits import LIMITS, LIMITS_TYPE, LimitedInputs
 from ledgerlake.plans.reading import PROVENANCE
 from ledgerlake.sources.archive import Inputs
 
@@ -101,11 +101,18 @@ def _ok_sheets(inputs: Inputs) -> DataFrame:
                           F.col("_top").isNotNull().alias("has_header"))
 
 
-def _job_counts(inputs: Inputs, feeds: Sequence[str] | None = None,
-                every_list: bool = False) -> tuple[DataFrame, dict[str, list[str]]]:
-    """Rows each feed's table job gives per (batch, sheet), and the jobs'
-    output columns; of all feeds or of those given. Partner lists count when
-    current, or all of them with ``every_list``."""
+#: What is counted of the rows that a table job gives for a sheet load.
+COUNTS = ("batch_id string, grain string, _g string, rows long, sheet string, violations long, "
+          "first_broken struct<field_no:int,column:string>")
+
+
+def job_counts(inputs: Inputs, feeds: Sequence[str] | None = None,
+               every_list: bool = False) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Rows each feed's table job gives per (batch, sheet), with the declared
+    limits that they break, and the jobs' output columns; of all feeds or of
+    those given. Partner lists count when current, or all of them with
+    ``every_list``."""
+    inputs = LimitedInputs(inputs)
     lists = inputs.batches.select("batch_id") if every_list else None
     jobs: dict[str, tuple[Callable[[], DataFrame], str]] = {
         "dim_partner_khach_hang": (lambda: dimensions._partner_side(inputs, "dim_partner_khach_hang", lists)
@@ -140,15 +147,20 @@ def _job_counts(inputs: Inputs, feeds: Sequence[str] | None = None,
         if feeds is not None and covered.isdisjoint(feeds):
             continue
         df = make()
-        columns[file_id] = [c for c in df.columns if c not in PROVENANCE or c == "sheet_name"]
+        columns[file_id] = [c for c in df.columns if c not in (*PROVENANCE, LIMITS) or c == "sheet_name"]
+        if LIMITS not in df.columns:  # no mapped column of the feed has a limit
+            df = df.withColumn(LIMITS, F.lit(None).cast(LIMITS_TYPE))
+        broken = F.coalesce(F.col(LIMITS)["broken"], F.array())
         keys = ["_batch_id"] + ([grain] if grain != "batch" else [])
-        c = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+        c = df.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("rows"), F.max(F.col(LIMITS)["sheet"]).alias("sheet"),
+            F.sum(F.size(broken)).alias("violations"), F.min(F.get(broken, F.lit(0))).alias("first_broken"))
         c = c.withColumnRenamed("_batch_id", "batch_id")
         if grain == "batch":
             c = c.withColumn("_g", F.lit(None).cast("string"))
         else:
             c = c.withColumn("_g", F.col(grain).cast("string")).drop(grain)
-        counts.append(c.withColumn("grain", F.lit(grain)).select("batch_id", "grain", "_g", "rows"))
+        counts.append(c.withColumn("grain", F.lit(grain)).select("batch_id", "grain", "_g", "rows", "sheet", "violations", "first_broken"))
     if "dim_report_item_b01" in columns:
         columns["dim_report_item_b02"] = columns["dim_report_item_b01"]
     out = counts[0]
@@ -169,7 +181,7 @@ def dry_run_profile(inputs: Inputs, feeds: Sequence[str] | None = None) -> DataF
     sheets = sheets.unionByName(absent)
     if feeds is not None:
         sheets = sheets.filter(F.col("file_id").isin(*feeds))
-    counts, columns = _job_counts(inputs, feeds)
+    counts, columns = job_counts(inputs, feeds)
     grains = {fid: g for fid, g in (
         ("dim_product", "sheet_name"), ("fact_business_plan", "sheet_name"),
         ("fact_cashflow", "sheet_index"))}
@@ -208,75 +220,17 @@ def union_sheets(inputs: Inputs) -> DataFrame:
     return out.join(failed, "batch_id")
 
 
-_LIMIT_SCHEMA = StructType([
-    StructField("file_id", StringType()), StructField("spec_no", IntegerType()),
-    StructField("field_no", IntegerType()), StructField("source", StringType()),
-    StructField("column", StringType()), StructField("max_len", IntegerType()),
-    StructField("int_digits", IntegerType()), StructField("data_start", IntegerType()),
-])
+def broken_limits(counts: DataFrame) -> DataFrame:
+    """The sheet loads of ``job_counts`` that break a declared limit."""
+    return counts.filter("violations > 0").groupBy("batch_id", "sheet").agg(
+        F.sum("violations").alias("violations"), F.min("first_broken")["column"].alias("first_column"))
 
 
-def limit_table(spark) -> DataFrame:
-    """One row per mapped field that declares a limit: ``max_len`` for
-    ``varchar(n)``, ``int_digits`` (p - s) for ``numeric(p,s)`` (a small,
-    fixed table)."""
-    rows = []
-    for f in FEEDS:
-        for n, spec in enumerate(f.sheets):
-            for i, fld in enumerate(spec.fields):
-                t = fld.declared.lower()
-                max_len = int(t[t.index("(") + 1:t.index(")")]) if t.startswith("varchar") else None
-                digits = None
-                if t.startswith("numeric") and "(" in t:
-                    p, sc = numeric_shape(t)
-                    digits = p - sc
-                if max_len is not None or digits is not None:
-                    rows.append((f.file_id, n, i, fld.source, fld.column, max_len, digits,
-                                 spec.data_start))
-    return spark.createDataFrame(rows, _LIMIT_SCHEMA)
-
-
-def _breaks(text: Column, field: Column) -> Column:
-    """Whether a cell's text breaks its field's declared limit: more than
-    ``max_len`` characters, or a numeric value with more than
-    ``int_digits`` integer digits (leading zeros do not count)."""
-    t = strip(text)
-    numeric = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
-    digits = F.length(F.regexp_extract(t, r"^[+-]?0*([0-9]*)", 1))
-    too_long = F.coalesce(F.length(text) > field["max_len"], F.lit(False))
-    too_wide = F.coalesce(numeric & (digits > field["int_digits"]), F.lit(False))
-    return too_long | too_wide
-
-
-def check_constraints(inputs: Inputs) -> DataFrame:
-    """Sheet loads whose rows break a declared text length or numeric
-    precision: number of offending cells and the first offending column in
-    declared order. Checked on the mapped cell text before casting, since a
-    lenient cast would turn an overflow into null.
-
-    One pass for every feed: each loadable sheet (header present, no mapped
-    header missing) gets the positions of its limited fields as a short
-    array, joined once to its data rows; the check per row is a
-    higher-order ``filter`` over that array, so rows are neither multiplied
-    by fields nor read once per feed.
-    """
-    spark = inputs.spark
-    checked, _ = sheet_checks(inputs)
-    ok = checked.filter((F.size("missing") == 0) & F.col("_top").isNotNull()) \
-        .select(*SHEET_KEY, "file_id", "spec_no", "header")
-    limits = F.broadcast(limit_table(spark))
-    fields = ok.join(limits, ["file_id", "spec_no"]).groupBy(*SHEET_KEY, "spec_no").agg(
-        F.first("data_start").alias("data_start"),
-        F.array_sort(F.collect_list(F.struct(
-            "field_no", "column", "max_len", "int_digits",
-            (F.array_position("header", F.col("source")) - 1).cast("int").alias("pos"))))
-        .alias("fields"))
-    rows = inputs.sheet_rows.select(*SHEET_KEY, "sheet_name", "row_no", "cells")
-    j = rows.join(fields, list(SHEET_KEY)).filter(F.col("row_no") >= F.col("data_start"))
-    bad = j.select("batch_id", F.col("sheet_name").alias("sheet"), F.filter(
-        "fields", lambda f: _breaks(null_token(F.get(F.col("cells"), f["pos"])), f)).alias("_bad"))
-    bad = bad.filter(F.size("_bad") > 0).select(
-        "batch_id", "sheet", F.size("_bad").alias("_n"), F.col("_bad")[0].alias("_first"))
-    return bad.groupBy("batch_id", "sheet").agg(
-        F.sum("_n").cast("bigint").alias("violations"),
-        F.min_by("_first.column", F.col("_first.field_no")).alias("first_column"))
+def check_constraints(inputs: Inputs, feeds: Sequence[str] | None = None) -> DataFrame:
+    """Sheet loads that must be rejected, because a row that the feed's table job
+    gives breaks a declared text length or numeric precision: the number of
+    offending cells and the first offending column in declared order. Rows that
+    the job drops, such as footers and totals, do not count. Of all feeds that map
+    columns, or of those given."""
+    mapped = [f.file_id for f in FEEDS if f.sheets[0].fields]
+    return broken_limits(job_counts(inputs, feeds or mapped, every_list=True)[0])
