@@ -84,13 +84,13 @@ def draw(documents: DataFrame, text: str = "text", source: str = "source", key:
     mix takes it, the one in which a budget ends in whole.
 
     Since the order is that of a hash, a source is cut by one value of it, and
-    the texts need not be shuffled.
+    the texts need not be shuffled. A source without any word gives nothing.
     """
     taken = mix(documents, text, source, key)
     last = F.max(F.when(F.col("taken") > F.col("epochs") * F.col("size"), random_order(key)))
-    cuts = taken.groupBy("source").agg(F.max("epochs").alias("_epochs"), last.alias("_last")).withColumnRenamed("source", "_source")
-    copies = F.col("_epochs") + F.when(random_order(key) <= F.col("_last"), 1).otherwise(0)
-    columns = [F.col(f"d.`{c}`") for c in documents.columns]
-    joined = documents.alias("d").join(cuts, F.col(f"d.`{source}`").eqNullSafe(F.col("_source")))
-    return (joined.withColumn("_copies", copies).filter("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*columns))
+    cuts = taken.groupBy("source").agg(F.max("epochs").alias("epochs"), last.alias("last"))
+    # Each row is one value until the end, so that its columns may have any name.
+    rows = documents.select(F.struct("*").alias("document"), F.col(source).alias("s"), random_order(key).alias("h"))
+    copies = F.col("epochs") + F.when(F.col("h") <= F.col("last"), 1).otherwise(0)
+    joined = rows.join(cuts, F.col("s").eqNullSafe(F.col("source"))).withColumn("copies", copies).filter("copies > 0")
+    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")

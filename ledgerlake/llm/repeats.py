@@ -51,7 +51,8 @@ WORD_WINDOW = 16
 #: Bits of the fixed-size filter that tells which cores occur again.
 FILTER_BITS = 26
 
-_PLACE_BITS = np.uint64(28)
+#: Bits of a place in a text: Spark's texts have fewer than 2^31 bytes.
+_PLACE_BITS = np.uint64(31)
 _CORE = np.dtype([("core", ">u8"), ("again", "u1")])
 _SPAN = np.dtype([("text", "<i8"), ("start", "<i4"), ("end", "<i4")])
 _ORIGIN = np.dtype([("text", "<i8"), ("place", "<i4")])
