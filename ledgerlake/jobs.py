@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import (
     cell_functions, dimensions, grid_views, landing, ledgers, registry, reports, statements,
-    combined, histories, ingest, landing_load, rebuild, row_filters, transforms, treasury, validation,
+    combined, histories, ingest, landing_load, rebuild, restore, row_filters, transforms, treasury, validation,
 )
 from ledgerlake.session import scratch_path
 from ledgerlake.sources import workbooks
@@ -408,8 +408,9 @@ def rebuild_tables(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def restore_tables(spark: SparkSession, data_dir: str, root: str | None = None,
                    as_of: dt.date = ROLLBACK_DATE) -> DataFrame:
-    """The same after rolling every feed back to a date."""
-    return rebuild.rebuild_tables(_in(spark, data_dir), root or scratch_path(spark, f"tables-{uuid.uuid4().hex}"), as_of)
+    """Take the stored tables under ``root`` back to a date and return what each
+    holds then. Without ``root`` they go to a new scratch folder."""
+    return restore.restore_tables(_in(spark, data_dir), root or scratch_path(spark, f"tables-{uuid.uuid4().hex}"), as_of, RUN_CLOCK)
 
 
 # reports over several loaded tables

@@ -25,7 +25,7 @@ from ledgerlake.plans.feeds import (
 )
 from ledgerlake.plans.store import table_path, write_overwrite
 from ledgerlake.session import ensure_checkpoint_dir
-from ledgerlake.sources.archive import Inputs, unit_of_path
+from ledgerlake.sources.archive import Inputs, StagedInputs, store_by_feed, unit_of_path
 
 log = logging.getLogger(__name__)
 
@@ -138,41 +138,45 @@ def _partners(inputs: Inputs, as_of: dt.date | None) -> DataFrame:
 
 def target_tables(inputs: Inputs, as_of: dt.date | None = None) -> Iterator[tuple[str, str | None, Callable[[], DataFrame]]]:
     """Every target table with its date column and a function that gives its rows
-    after all loads. Tables that other jobs read come first."""
+    after all loads. Tables that other jobs read come first. The archive is stored
+    by feed once, so that each job reads only its own feed's rows."""
     ensure_checkpoint_dir(inputs.spark)
+    feeds = inputs.batches.select("batch_id", "file_id").distinct()
+    inputs = StagedInputs(inputs.spark, store_by_feed(inputs.sheet_rows.join(feeds, "batch_id")), batches=inputs.batches)
     order = load_order(inputs, as_of).checkpoint()
     for feed in sorted([PARTNER_FEEDS[0], *JOBS], key=lambda f: f not in PRIORITY_FEEDS):
         rows = partial(_partners, inputs, as_of) if feed == PARTNER_FEEDS[0] else partial(loaded_rows, inputs, feed, order)
         yield sheet_spec(feed).table, DATE_COLUMNS.get(feed), rows
 
 
-def rebuild_tables(inputs: Inputs, root: str, as_of: dt.date | None = None) -> DataFrame:
-    """Write every target table under ``root`` as loading all good batches in
-    order leaves it; with ``as_of``, as it stands after rolling every feed
-    back to that date.
+def contents(stored: DataFrame, table: str, date: str | None) -> DataFrame:
+    """What a table holds: ``target_table, unit_code, _batch_id, rows, first_date,
+    last_date``."""
+    day = F.col(date).cast("date") if date else F.lit(None).cast("date")
+    return stored.groupBy(F.lit(table).alias("target_table"), "unit_code", "_batch_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
 
-    Returns what the tables hold: ``target_table, unit_code, _batch_id, rows,
-    first_date, last_date``. A table whose job fails is logged and left out; the
-    others are written.
-    """
-    summary = []
 
-    def write(table: str, rows: DataFrame, date: str | None) -> None:
-        path = table_path(root, table)
-        write_overwrite(rows, path)
-        day = F.col(date).cast("date") if date else F.lit(None).cast("date")
-        stored = inputs.spark.read.schema(rows.schema).parquet(path)
-        summary.append(stored.groupBy(F.lit(table).alias("target_table"), "unit_code", "_batch_id").agg(
-            F.count(F.lit(1)).alias("rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date")))
+def all_of(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
 
-    for table, date, rows in target_tables(inputs, as_of):
+def rebuild_tables(inputs: Inputs, root: str) -> DataFrame:
+    """Write every target table under ``root`` as loading all good batches in
+    order leaves it, and return their ``contents``. A table whose job fails is
+    logged and left out; the others are written."""
+    summary = []
+    for table, date, rows in target_tables(inputs):
+        path = table_path(root, table)
         try:
-            write(table, rows(), date)
+            built = rows()
+            write_overwrite(built, path)
+            summary.append(contents(inputs.spark.read.schema(built.schema).parquet(path), table, date))
         except Exception:
             log.exception("%s could not be loaded", os.path.join(root, table))
     if not summary:
         raise RuntimeError("no table could be loaded")
-    out = summary[0]
-    for part in summary[1:]:
-        out = out.unionByName(part)
-    return out
+    return all_of(summary)

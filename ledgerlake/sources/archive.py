@@ -9,11 +9,14 @@ local copy or a shared cluster path.
 from __future__ import annotations
 
 import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.session import scratch_path
+
 TABLES = ("sheet_rows", "landed_files", "batches", "sheet_status", "load_log",
           "extract_bookmarks")
 
@@ -83,6 +86,13 @@ class StagedInputs(FrameInputs):
         return self._grid.filter(F.col("file_id") == file_id).drop("file_id")
 
 
+def store_by_feed(grid: DataFrame) -> DataFrame:
+    """Stage a grid in the shared checkpoint folder, stored by ``file_id``."""
+    path = scratch_path(grid.sparkSession, f"grid-{uuid.uuid4().hex}")
+    grid.write.partitionBy("file_id").parquet(path)
+    return grid.sparkSession.read.schema(grid.schema).parquet(path)
+
+
 def base_name(path_col) -> F.Column:
     """Text after the last ``/``."""
     c = F.col(path_col) if isinstance(path_col, str) else path_col

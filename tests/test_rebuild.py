@@ -10,7 +10,7 @@ import pytest
 from grids import inputs, registry_row, sheet
 from pyspark.sql import functions as F
 
-from ledgerlake.plans import ingest, rebuild
+from ledgerlake.plans import ingest, landing_load, rebuild, restore, warehouse
 from ledgerlake.plans.feeds import OVERWRITE, REPLACE_DAY, REPLACE_MONTH, REPLACE_RANGE, sheet_spec
 
 DAY = dt.date(2026, 1, 20)
@@ -60,10 +60,25 @@ def test_tables_are_written_and_restored(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(rebuild, "JOBS", {"dim_bank": fails, "dim_warehouse": rebuild.JOBS["dim_warehouse"]})
     now = rebuild.rebuild_tables(i, str(tmp_path / "now")).filter("target_table = 'Dim_Warehouse'").collect()
-    then = rebuild.rebuild_tables(i, str(tmp_path / "then"), dt.date(2026, 3, 31)).filter("target_table = 'Dim_Warehouse'").collect()
     assert [(r["_batch_id"], r["rows"]) for r in now] == [("new", 2)]
-    assert [(r["_batch_id"], r["rows"]) for r in then] == [("old", 1)]
-    assert spark.read.parquet(str(tmp_path / "then" / "Dim_Warehouse")).select(F.max("Warehouse_Code")).first()[0] == "W1"
+    assert spark.read.parquet(str(tmp_path / "now" / "Dim_Warehouse")).select(F.max("Warehouse_Code")).first()[0] == "W2"
+
+    root, clock = str(tmp_path / "stored"), dt.datetime(2026, 7, 10)
+    landing_load.store_tables(i, root)
+
+    def stored() -> list[str]:
+        return sorted(r[0] for r in warehouse.read(spark, root, "Dim_Warehouse").select("Warehouse_Code").collect())
+
+    monkeypatch.setattr(rebuild, "JOBS", {"dim_warehouse": rebuild.JOBS["dim_warehouse"], "fact_loan": fails})
+    with pytest.raises(ValueError):  # the last table fails: the first stays as it was
+        restore.restore_tables(i, root, dt.date(2026, 3, 31), clock)
+    assert stored() == ["W1", "W2"]
+    monkeypatch.setattr(rebuild, "JOBS", {"dim_warehouse": rebuild.JOBS["dim_warehouse"]})
+    then = restore.restore_tables(i, root, dt.date(2026, 3, 31), clock).collect()
+    assert [(r["target_table"], r["_batch_id"], r["rows"]) for r in then] == [("Dim_Warehouse", "old", 1)]
+    assert stored() == ["W1"]
+    log = spark.read.parquet(f"{root}/load_log.parquet").collect()
+    assert [(r["batch_id"], r["target_table"], r["status"], r["rows_loaded"]) for r in log] == [("old", "Dim_Warehouse", "success", 1)]
 
 
 def test_rollback_replays_the_batch_of_the_date(spark):
