@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import (
     cell_functions, dimensions, grid_views, landing, ledgers, registry, reports, statements,
-    combined, histories, ingest, landing_load, rebuild, restore, row_filters, transforms, treasury, validation,
+    combined, extracts, histories, ingest, landing_load, rebuild, restore, retention, row_filters, transforms, treasury, validation,
 )
 from ledgerlake.session import scratch_path
 from ledgerlake.sources import workbooks
@@ -400,6 +400,22 @@ def rollback_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.rollback_to_date(_in(spark, data_dir), ROLLBACK_DATE)
 
 
+def rollback_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """What a rollback loads, sheet by sheet; appended to the load log under ``root``."""
+    return ingest.rollback_log(_in(spark, data_dir), root or scratch_path(spark, f"tables-{uuid.uuid4().hex}"), ROLLBACK_DATE, RUN_CLOCK)
+
+
+def extract_new_rows(spark: SparkSession, data_dir: str, root: str | None = None, today: dt.date = AS_OF_DATE) -> DataFrame:
+    """Extract what each unit has new since its bookmark to ``root``; the bookmarks
+    moved are kept there too."""
+    return extracts.extract_new_rows(_in(spark, data_dir), root or scratch_path(spark, f"extracts-{uuid.uuid4().hex}"), today, RUN_CLOCK)
+
+
+def prune_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the archive without expired batches to ``root`` and tell what is left."""
+    return retention.prune_archive(_in(spark, data_dir), root or scratch_path(spark, f"archive-{uuid.uuid4().hex}"))
+
+
 def rebuild_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write all target tables from the archive and return what each holds.
     Without ``root`` they go to a new folder of the shared checkpoint folder."""
@@ -430,6 +446,10 @@ def bank_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined.bank_exposure(combined.loaded_tables(_in(spark, data_dir)))
 
 
+def maturity_calendar(spark: SparkSession, data_dir: str, today: dt.date = AS_OF_DATE) -> DataFrame:
+    return combined.maturity_calendar(combined.loaded_tables(_in(spark, data_dir)), today)
+
+
 def key_coverage(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Counts of codes that the dimensions lack; the codes themselves go to the
     table ``Unknown_Codes`` under ``root``."""
@@ -452,6 +472,10 @@ def receivables_aging(spark: SparkSession, data_dir: str, as_of: dt.date = AGING
     return histories.receivables_aging(_in(spark, data_dir), as_of)
 
 
+def sales_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.sales_margin(_in(spark, data_dir))
+
+
 def list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.list_changes(_in(spark, data_dir))
 

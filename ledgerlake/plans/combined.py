@@ -7,9 +7,10 @@ counted twice and a code with many lines is one row in the joins.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import clean_code
@@ -136,6 +137,20 @@ def bank_exposure(table: Tables) -> DataFrame:
     return _together(parts).groupBy("unit_code", "bank").agg(*map(_total, sums))
 
 
+def maturity_calendar(table: Tables, today: dt.date) -> DataFrame:
+    """Loans that fall due and deposits that come free, by unit and month, with the
+    balance of both up to that month. Deposits paid out by ``today`` are left out;
+    contracts without a maturity date form a row without month and balance."""
+    open_deposits = F.col("Settlement_Date").isNull() | (F.col("Settlement_Date") > F.lit(today))
+    sides = {"due": table("fact_loan").withColumnRenamed("Remaining_Principal", "due"),
+             "freed": table("fact_term_deposit").filter(open_deposits).withColumnRenamed("Remaining_Value", "freed")}
+    months = _together([rows.select("unit_code", F.trunc("Maturity_Date", "month").alias("month"), into) for into, rows in sides.items()])
+    sums = months.groupBy("unit_code", "month").agg(*map(_total, sides))
+    dated = F.when(F.col("month").isNotNull(), F.col("freed") - F.col("due"))
+    so_far = Window.partitionBy("unit_code").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return sums.withColumn("balance", F.when(F.col("month").isNotNull(), F.sum(dated).over(so_far)).cast(AMOUNT))
+
+
 def key_coverage(table: Tables, root: str) -> DataFrame:
     """For each unit, fact table and code column: its lines, those without a
     code and those whose code the unit's dimension lacks, with the number of

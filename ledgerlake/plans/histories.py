@@ -2,7 +2,8 @@
 
 Later loads replace what earlier ones brought. These reports go back to all loaded
 batches: what changed from one master list to the next, which vouchers a load
-deleted without bringing them again, and what customers owe by age.
+deleted without bringing them again, what customers owe by age, and what was earned
+on the products sold.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from ledgerlake.functions.text import clean_code
 from ledgerlake.plans import dimensions
 from ledgerlake.plans.feeds import sheet_spec
 from ledgerlake.plans.reading import drop_all_null, read_feed
-from ledgerlake.plans.rebuild import JOBS, load_order
+from ledgerlake.plans.rebuild import JOBS, load_order, loaded_rows
 from ledgerlake.plans.store import table_path, write_overwrite
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.archive import Inputs, unit_of_path
@@ -117,6 +118,33 @@ def receivables_aging(inputs: Inputs, as_of: dt.date) -> DataFrame:
     return sums.filter(" OR ".join(f"{name} <> 0" for name in [*bands, "advance"]))
 
 
+def sales_margin(inputs: Inputs) -> DataFrame:
+    """Revenue, cost and margin of every product sold, by unit and month.
+
+    Every voucher delivered counts once. The cost of a unit sold is the average over
+    all warehouses on the latest count, within or before the month, that found any in
+    stock; without one, cost and margin are null. Sales and counts are summed by month
+    before they meet, so a product with many lines has one row a month.
+    """
+    ensure_checkpoint_dir(inputs.spark)
+    order = load_order(inputs).checkpoint()
+    product = clean_code(F.col("Product_Code")).alias("product")
+    zero, keys = F.lit(0.0), ["unit_code", "product", "month"]
+    sales = last_delivered(delivered(inputs, "fact_inventory_outward", order).checkpoint())
+    revenue = F.col("Outward_Value") * F.coalesce("Exchange_Rate", F.lit(1.0))
+    sold = sales.groupBy("unit_code", product, F.trunc("Posting_Date", "month").alias("month")).agg(
+        F.sum(F.coalesce("Outward_Quantity", zero)).alias("quantity"), F.sum(F.coalesce(revenue, zero)).alias("revenue"))
+    counts = (loaded_rows(inputs, "fact_inventory_balance", order).dropna(subset=["Snapshot_Date", "Ending_Quantity", "Ending_Value"])
+              .groupBy("unit_code", product, "Snapshot_Date")
+              .agg(F.sum("Ending_Quantity").alias("held"), F.sum("Ending_Value").cast("double").alias("worth")).filter("held > 0"))
+    costs = counts.groupBy("unit_code", "product", F.trunc("Snapshot_Date", "month").alias("month")).agg(
+        F.max_by(F.col("worth") / F.col("held"), "Snapshot_Date").alias("cost"))
+    months = sold.unionByName(costs, allowMissingColumns=True).groupBy(*keys).agg(*[F.max(c).alias(c) for c in ("quantity", "revenue", "cost")])
+    so_far = Window.partitionBy("unit_code", "product").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return (months.withColumn("unit_cost", F.last("cost", ignorenulls=True).over(so_far)).filter("quantity IS NOT NULL")
+            .select(*keys, "quantity", "revenue", "unit_cost", (F.col("revenue") - F.col("quantity") * F.col("unit_cost")).alias("margin")))
+
+
 #: The master lists, with the column of each one's codes.
 LISTS = ("dim_partner_khach_hang", "dim_partner_nha_cung_cap", "dim_account", "dim_account_number", "dim_bank", "dim_warehouse", "dim_product")
 
