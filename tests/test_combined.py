@@ -72,3 +72,13 @@ def test_row_filters(spark):
     assert {(r["row_no"] - loan.header_row, r["name"]) for r in row_filters.drop_total_rows(made).collect()} == {(1, "HD1"), (3, None)}
     assert {(r["batch_id"], r["ordinal"]) for r in row_filters.keep_numbered_rows(made).collect()} == {
         ("deposits", "1"), ("deposits", "2.0"), ("credit", "1"), ("credit", None)}
+
+
+def test_maturities_run_up_to_a_balance(spark):
+    loans = [("A", JUNE, Decimal(5)), ("A", dt.date(2026, 6, 30), None), ("A", None, Decimal(8)), ("B", JULY, Decimal(1))]
+    deposits = [("A", JULY, None, Decimal(20)), ("A", JULY, T0.date(), Decimal(90)), ("A", JULY, JULY, Decimal(1)), ("A", JULY, JULY, Decimal(1))]
+    tables = {"fact_loan": spark.createDataFrame(loans, "unit_code string, Maturity_Date date, Remaining_Principal decimal(18,2)"),
+              "fact_term_deposit": spark.createDataFrame(deposits, "unit_code string, Maturity_Date date, Settlement_Date date, Remaining_Value decimal(18,2)")}
+    assert _rows(combined.maturity_calendar(tables.get, T0.date())) == {
+        ("A", JUNE, Decimal(5), Decimal(0), Decimal(-5)), ("A", JULY, Decimal(0), Decimal(22), Decimal(17)),
+        ("A", None, Decimal(8), Decimal(0), None), ("B", JULY, Decimal(1), Decimal(0), Decimal(-1))}

@@ -94,3 +94,19 @@ def test_list_changes_between_versions(spark):
     got = histories.list_changes(inputs(spark, rows, registry)).collect()
     assert {tuple(r) for r in got} == {("DV0001", "dim_warehouse", "b02", "b01", code, change) for code, change in
                                        [("W1", "changed"), ("W2", "removed"), ("W3", "added"), ("W4", "changed")]}
+
+
+def test_margin_takes_the_latest_count_with_stock(spark, monkeypatch):
+    sales = [("b00", DAY, "V1", "p1 ", 2.0, 100.0, None), ("b02", DAY, "V1", "P1", 3.0, 100.0, 2.0), ("b02", DAY, "V1", "P1", 3.0, None, 2.0),
+             ("b00", dt.date(2026, 5, 9), "V2", "P1", None, 10.0, 1.0), ("b00", dt.date(2026, 1, 9), "V3", "P1", 1.0, 10.0, 1.0),
+             ("b00", None, "V4", "P1", 1.0, 10.0, 1.0), ("b01", DAY, "V1", "P1", 1.0, 7.0, 1.0)]
+    counts = [("b00", dt.date(2026, 3, 30), "P1", 4.0, Decimal(10)), ("b00", dt.date(2026, 3, 30), "p1", 1.0, Decimal(15)),
+              ("b00", dt.date(2026, 3, 30), "P1", None, Decimal(99)), ("b02", dt.date(2026, 4, 30), "P1", 0.0, Decimal(9))]
+    monkeypatch.setitem(histories.JOBS, "fact_inventory_outward", lambda _: spark.createDataFrame(
+        sales, "_batch_id string, Posting_Date date, Voucher_No string, Product_Code string, Outward_Quantity double, Outward_Value double, Exchange_Rate double"))
+    monkeypatch.setitem(histories.JOBS, "fact_inventory_balance", lambda _: spark.createDataFrame(
+        counts, "_batch_id string, Snapshot_Date date, Product_Code string, Ending_Quantity double, Ending_Value decimal(18,2)"))
+    got = histories.sales_margin(inputs(spark, sheet("x", [["a"]]), _registry(3, "fact_inventory_outward"))).collect()
+    assert {tuple(r) for r in got} == {
+        ("DV0", "P1", dt.date(2026, 1, 1), 1.0, 10.0, None, None), ("DV0", "P1", DAY, 6.0, 200.0, 5.0, 170.0),
+        ("DV0", "P1", dt.date(2026, 5, 1), 0.0, 10.0, 5.0, 10.0), ("DV1", "P1", DAY, 1.0, 7.0, None, None)}
