@@ -8,6 +8,10 @@ trained by noise-contrastive estimation on the class sequences of all training
 texts, which are counted first, so that what training reads has a fixed size.
 Within a class a word is as likely as its smoothed count in the training texts.
 
+The larger the training texts, the more words have a vector of their own for the
+place right before a token. Each is trained, by the same estimation, on all
+tokens that follow the word anywhere, in the Spark task that gathers their counts.
+
 Word counts may be as many as the corpus has words. The most frequent ones go
 to all tasks as a table of fixed size; the others are looked up by a shuffle of
 the words that are not in it.
@@ -30,8 +34,14 @@ from .staging import staged
 CLASSES, OWN_CLASS = 128, 63
 DIMENSIONS, NOISE = 32, 16
 STEPS, BATCH, RATE = 1500, 1024, 0.15
+#: Words with a vector of their own, for each unit of the cube root of the tokens.
+CONTEXT_WORDS = 64
+#: Steps of a word's vector, and how many tokens its class's vector counts for.
+WORD_STEPS, PRIOR = 60, 5.0
 #: Words whose counts every task holds.
 FREQUENT_WORDS = 1 << 18
+#: Tokens whose probabilities are one matrix product.
+SCORED = 8192
 #: Distinct words that a task counts before it sends them on.
 HELD_WORDS = 400_000
 
@@ -39,6 +49,7 @@ _END = 0
 _END_HASH = mix64(np.array([0x456E64], np.uint64))[0]
 _WORD = np.dtype([("word", "<u8"), ("row", "<u8"), ("n", "<i8"), ("shape", "<i4")])
 _CELL = np.dtype([("cell", "<u8"), ("n", "<i8")])
+_VECTOR = np.dtype([("word", "<i8"), ("vector", "<f4", DIMENSIONS)])
 _SUM = np.dtype([("row", "<u8"), ("logs", "<f8"), ("known", "<i8")])
 
 
@@ -73,9 +84,43 @@ def _summed(found: np.ndarray) -> np.ndarray:
     return out
 
 
-def estimate(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Log10 probabilities of each class after each pair of classes, by model
-    vectors trained on sampled triples against noise from the class counts.
+@dataclass
+class Network:
+    """Vectors of the classes two places before (``far``) and right before a token
+    (``near``) and of its own class (``out``, ``bias``), the classes' shares as
+    noise, and the vectors of single words right before a token (``words``)."""
+
+    far: np.ndarray
+    near: np.ndarray
+    out: np.ndarray
+    bias: np.ndarray
+    share: np.ndarray
+    words: np.ndarray
+
+    def probabilities(self, contexts: np.ndarray) -> np.ndarray:
+        """Normalised log10 probabilities of all classes after each context."""
+        scores = contexts @ self.out.T + self.bias
+        scores -= scores.max(1, keepdims=True)
+        return (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.float32(np.log(10))
+
+    def word_vectors(self, following: np.ndarray, kinds: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Vectors of words of the classes ``kinds``, from how often each class
+        follows them. They start as, and are held to, the vector of their class;
+        ``before`` is the mean context two places before a token, by class."""
+        start, fixed, total = self.near[kinds], before[kinds], following.sum(1, keepdims=True)
+        vectors, squares = start.copy(), np.full_like(start, 1e-6)
+        noise = NOISE * self.share
+        for step in range(WORD_STEPS):
+            real = 1 / (1 + np.exp(np.log(noise) - (vectors + fixed) @ self.out.T - self.bias))
+            slope = ((following * (1 - real) - total * noise * real) @ self.out - PRIOR * (vectors - start)) / (total + PRIOR)
+            squares += slope * slope
+            vectors += RATE * (1 - step / WORD_STEPS) * slope / np.sqrt(squares)
+        return vectors
+
+
+def estimate(cells: np.ndarray, counts: np.ndarray) -> Network:
+    """Vectors of all classes, trained on sampled triples against noise from the
+    class counts.
 
     ``cells`` are triples as numbers: (first * CLASSES + second) * CLASSES + class.
     """
@@ -106,41 +151,34 @@ def estimate(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
             g = g / BATCH
             s += g * g
             w += RATE * (1 - step / STEPS) * g / np.sqrt(s)
-    scores = (far[:, None] + near[None]).reshape(-1, DIMENSIONS) @ out.T + bias
-    scores -= scores.max(1, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)).astype(np.float32).ravel()
+    return Network(*[x.astype(np.float32) for x in (far, near, out, bias, share, np.zeros((0, DIMENSIONS)))])
 
 
 @dataclass
 class LanguageModel:
-    """``counts``: packed counts of all training words; ``frequent`` and
-    ``frequent_counts``: those that every task holds, by hash; ``own``: the
-    words with a class of their own, by hash, and ``own_class``."""
+    """``counts``: packed counts of all training words."""
 
     tokens: int
     words: int
     counts: DataFrame
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-    own: np.ndarray
-    own_class: np.ndarray
-    class_logs: np.ndarray
-    probabilities: np.ndarray | None = None
-
-    def lookup(self) -> Lookup:
-        return Lookup(self.frequent, self.frequent_counts, self.own, self.own_class, self.class_logs, self.probabilities)
+    lookup: Lookup
 
 
 @dataclass
 class Lookup:
-    """What tasks need of a model."""
+    """What tasks need of a model. ``frequent`` and ``frequent_counts``: the words
+    whose counts every task holds, by hash; ``own``: those with a class of their own,
+    by hash, and ``own_class``; ``contexts``: those with a vector of their own, by
+    hash; ``pairs``: log10 probabilities of each class after each pair of classes."""
 
     frequent: np.ndarray
     frequent_counts: np.ndarray
     own: np.ndarray
     own_class: np.ndarray
     class_logs: np.ndarray
-    probabilities: np.ndarray | None
+    contexts: np.ndarray
+    network: Network | None = None
+    pairs: np.ndarray | None = None
 
     def count(self, hashes: np.ndarray) -> np.ndarray:
         """Counts of frequent words, 0 for others."""
@@ -167,6 +205,27 @@ class Lookup:
         first[second] = _END
         return (first * CLASSES + before) * CLASSES + kinds
 
+    def words_before(self, hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """For each token the place in ``contexts`` of the word right before it in
+        its text, or -1."""
+        before = np.full(len(hashes), -1)
+        if len(self.contexts):
+            place = np.minimum(np.searchsorted(self.contexts, hashes), len(self.contexts) - 1)
+            before[1:] = np.where(self.contexts[place] == hashes, place, -1)[:-1]
+            before[at[:-1]] = -1
+        return before
+
+    def scores(self, hashes: np.ndarray, shapes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token's class after those before it."""
+        cells, words = self.cells(hashes, shapes, at), self.words_before(hashes, at)
+        out = self.pairs[cells]
+        known = np.flatnonzero(words >= 0)
+        for start in range(0, len(known), SCORED):
+            rows = known[start:start + SCORED]
+            found = self.network.probabilities(self.network.far[cells[rows] // CLASSES**2] + self.network.words[words[rows]])
+            out[rows] = found[np.arange(len(rows)), cells[rows] % CLASSES]
+        return out
+
 
 def train(documents: DataFrame, text: str = "text") -> LanguageModel:
     """Learn from every text of ``documents``; a null text is an empty one."""
@@ -191,7 +250,8 @@ def train(documents: DataFrame, text: str = "text") -> LanguageModel:
         out = _summed(found)
         words, n, shapes = out["word"], out["n"], out["shape"]
         block = pack(out, words, parts)
-        top = out[np.argsort(-n, kind="stable")[:-(-FREQUENT_WORDS // parts)]].tobytes()
+        # The end is always among them: it has a class of its own.
+        top = out[np.argsort(np.where(words == _END_HASH, np.iinfo(np.int64).min, -n), kind="stable")[:-(-FREQUENT_WORDS // parts)]].tobytes()
         sums = np.concatenate([np.bincount(shapes, n, CLASSES), np.bincount(shapes, minlength=CLASSES)]).astype(np.float64)
         for i in range(block.num_rows):
             yield pa.RecordBatch.from_arrays([*block.slice(i, 1).columns, pa.array([b"" if i else top]), pa.array([[] if i else sums.tolist()], pa.list_(pa.float64()))],
@@ -206,27 +266,63 @@ def train(documents: DataFrame, text: str = "text") -> LanguageModel:
     inside = sums - np.array([np.bincount(own["shape"], own["n"], CLASSES), np.bincount(own["shape"], minlength=CLASSES)])
     logs = np.log10(inside.sum(0) + 1)
     logs[:OWN_CLASS + 1] = 0
-    model = LanguageModel(int(sums[0].sum()), int(sums[1].sum()), counts.select("part", "data"), top["word"].copy(), top["n"].copy(),
-                          own["word"].copy(), np.arange(1, len(own) + 1), logs)
-    held = shared(model.lookup())
+    total_tokens = int(sums[0].sum())
+    others = top[top["word"] != _END_HASH]
+    near = np.sort(others[np.argsort(-others["n"], kind="stable")[:round(CONTEXT_WORDS * total_tokens ** (1 / 3))]], order="word")
+    lookup = Lookup(top["word"].copy(), top["n"].copy(), own["word"].copy(), np.arange(1, len(own) + 1), logs, near["word"].copy())
+    kinds = lookup.classes(near["word"], near["shape"].astype(np.int64))
+    held = shared(lookup)
 
     def cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(CLASSES**3, np.int32)
+        """Counts of class triples, and of the classes after each context word."""
+        seen, after = np.zeros(CLASSES**3, np.int32), np.zeros(len(near) * CLASSES, np.int32)
         for batch in slices(batches, "t"):
-            seen += np.bincount(held.value.cells(*tokens(batch.column("t"))), minlength=len(seen)).astype(np.int32)
-        out = np.zeros(np.count_nonzero(seen), _CELL)
-        out["cell"] = np.flatnonzero(seen)
-        out["n"] = seen[out["cell"]]
-        if len(out):
-            yield pack(out, mix64(out["cell"]), parts)
+            hashes, shapes, at = tokens(batch.column("t"))
+            found, words = held.value.cells(hashes, shapes, at), held.value.words_before(hashes, at)
+            seen += np.bincount(found, minlength=len(seen)).astype(np.int32)
+            np.add.at(after, words[words >= 0] * CLASSES + found[words >= 0] % CLASSES, 1)
+        for of_words, counted in ((False, seen), (True, after)):
+            out = np.zeros(np.count_nonzero(counted), _CELL)
+            out["cell"] = np.flatnonzero(counted)
+            out["n"] = counted[out["cell"]]
+            if len(out):
+                block = pack(out, mix64(out["cell"] // np.uint64(CLASSES) if of_words else out["cell"]), parts)
+                yield pa.RecordBatch.from_arrays([*block.columns, pa.array([of_words] * block.num_rows)], ["part", "data", "of_words"])
 
     def add(found: np.ndarray) -> Iterator[pa.RecordBatch]:
         cell, n = _sums(found["cell"], found["n"])
         yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int64)), pa.array(n)], ["cell", "n"])
 
-    triples = exchange(texts.mapInArrow(cells, PACKED), _CELL, parts, add, "cell long, n long").toPandas().sort_values("cell")
-    model.probabilities = estimate(triples["cell"].to_numpy(np.int64), triples["n"].to_numpy(float))
-    return model
+    counted = staged(texts.mapInArrow(cells, PACKED + ", of_words boolean"))
+    triples = exchange(counted.filter("NOT of_words").drop("of_words"), _CELL, parts, add, "cell long, n long").toPandas().sort_values("cell")
+    cell, n = triples["cell"].to_numpy(np.int64), triples["n"].to_numpy(float)
+    network = estimate(cell, n)
+    pairs = np.bincount(cell // CLASSES, n, CLASSES**2).reshape(CLASSES, CLASSES)
+    before = (pairs.T @ network.far / np.maximum(1, pairs.sum(0))[:, None]).astype(np.float32)
+    trained = shared((network, kinds, before))
+
+    def learn(found: np.ndarray) -> Iterator[pa.RecordBatch]:
+        cell, n = _sums(found["cell"], found["n"])
+        cell = cell.astype(np.int64)
+        words, row = np.unique(cell // CLASSES, return_inverse=True)
+        base, classes, context = trained.value
+        for start in range(0, len(words), SCORED):
+            some = words[start:start + SCORED]
+            inside = (row >= start) & (row < start + SCORED)
+            following = np.zeros((len(some), CLASSES), np.float32)
+            following[row[inside] - start, cell[inside] % CLASSES] = n[inside]
+            out = np.zeros(len(some), _VECTOR)
+            out["word"], out["vector"] = some, base.word_vectors(following, classes[some], context)
+            yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], pa.binary())], ["vectors"])
+
+    # One vector for each context word: their number grows far slower than the texts.
+    network.words = network.near[kinds]
+    for r in exchange(counted.filter("of_words").drop("of_words"), _CELL, parts, learn, "vectors binary").toLocalIterator():
+        found = np.frombuffer(r["vectors"], _VECTOR)
+        network.words[found["word"]] = found["vector"]
+    lookup.network = network
+    lookup.pairs = network.probabilities((network.far[:, None] + network.near[None]).reshape(-1, DIMENSIONS)).ravel()
+    return LanguageModel(total_tokens, int(sums[1].sum()), counts.select("part", "data"), lookup)
 
 
 def score(documents: DataFrame, model: LanguageModel, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -235,7 +331,7 @@ def score(documents: DataFrame, model: LanguageModel, text: str = "text", key: s
     by smoothed word counts alone) and ``score`` (by the model). A null text is
     an empty one, of which only the end is scored."""
     parts = partitions(documents)
-    held = documents.sparkSession.sparkContext.broadcast(model.lookup())
+    held = documents.sparkSession.sparkContext.broadcast(model.lookup)
     rows = documents.select(F.col(key).alias("k"), F.col(text).alias("t"))
     kind = rows.schema["k"].dataType.simpleString()
 
@@ -249,7 +345,7 @@ def score(documents: DataFrame, model: LanguageModel, text: str = "text", key: s
             hashes, shapes, at = tokens(batch.column("t"))
             counts, kinds = held.value.count(hashes), held.value.classes(hashes, shapes)
             logs, alone = np.log10(counts + 1.0), kinds <= OWN_CLASS
-            scores = held.value.probabilities[held.value.cells(hashes, shapes, at)] + np.where(alone, 0, logs - held.value.class_logs[kinds])
+            scores = held.value.scores(hashes, shapes, at) + np.where(alone, 0, logs - held.value.class_logs[kinds])
             sums = [np.add.reduceat(x, at[:-1]) for x in (counts > 0, logs, scores.astype(float))]
             yield pa.RecordBatch.from_arrays([batch.column("k"), pa.array(names(batch.column("t")).view(np.int64)), pa.array(np.diff(at)),
                                               pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])], ["k", "row", "n", "known", "logs", "score"])

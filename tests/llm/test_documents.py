@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -182,6 +183,38 @@ def test_language_model_counts_and_beats_word_counts(spark, documents, rows, mon
     assert (model.tokens, model.words) == (total, distinct)
     assert sorted((r["doc_id"], r["n_tokens"], r["n_known"], round(r["base_score"], 3)) for r in got) == sorted(want)
     assert sum(r["score"] for r in got) > sum(r["base_score"] for r in got)
+    scores = {r["doc_id"]: r["score"] for r in got}
+    counts = Counter(language_model.tokens(pa.array([r[1] for r in rows if r[0] % 4], pa.string()))[0].tolist())
+    short = [r for r in rows if len(r[1] or "") < 3000]
+    for r in short[:20]:
+        assert math.isclose(scores[r[0]], _score(r[1], model.lookup, counts), rel_tol=1e-4), r[0]
+
+
+def _score(text: str | None, lookup: language_model.Lookup, counts: Counter) -> float:
+    """The log10 probability of a text, token by token."""
+    hashes, shapes, _ = language_model.tokens(pa.array([text], pa.string()))
+    kinds, net, total = [0, 0, *lookup.classes(hashes, shapes)], lookup.network, 0.0
+    words = dict(zip(lookup.contexts.tolist(), net.words))
+    for i, word in enumerate(hashes.tolist()):
+        before = words.get(int(hashes[i - 1])) if i else None
+        context = net.far[kinds[i]] + (net.near[kinds[i + 1]] if before is None else before)
+        odds = np.exp(net.out @ context + net.bias)
+        kind = kinds[i + 2]
+        total += math.log10(odds[kind] / odds.sum())
+        if kind > language_model.OWN_CLASS:
+            total += math.log10(counts[word] + 1) - lookup.class_logs[kind]
+    return total
+
+
+def test_words_of_one_class_predict_what_follows_each(spark):
+    """Words that end alike share a class; only their own vectors tell them apart."""
+    frequent = [f"{i}n" for i in range(70)]
+    texts = [(i, " ".join(["axx red", "bxx blue"] * 5 + frequent * 10)) for i in range(40)]
+    model = language_model.train(spark.createDataFrame(texts, "doc_id int, text string"))
+    assert not set(model.lookup.own) & set(language_model.tokens(pa.array(["axx bxx"]))[0][:2])
+    good, bad = (r["score"] for r in language_model.score(spark.createDataFrame(
+        [(1, "axx red bxx blue"), (2, "axx blue bxx red")], "doc_id int, text string"), model).orderBy("doc_id").collect())
+    assert good > bad + 1
 
 
 def test_language_of_unseen_texts(spark, vocabulary):
