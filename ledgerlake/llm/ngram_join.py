@@ -9,7 +9,12 @@ transpose, and bounds on the sizes keep that product small:
    and a similarity of 0.8, among the ``n - ceil(0.8 n) + 1`` rarest. Rows that
    share none there are never compared. How rare an n-gram is gets counted over
    all documents, for those whose hash is low; the others come last, by hash.
-3. Rows that sharing ties together form a group. A group's product is taken in
+3. Of the rows that share one, sizes and sketches rule out most that do not link.
+   A sketch has a bit for each part of the hashes, set if the row has an odd number
+   of n-grams there, so two rows differ in at least as many n-grams as their
+   sketches differ in bits. Without it, chance ties would join ever more of a
+   growing collection into one group.
+4. Rows that the remaining ties lead to form a group. A group's product is taken in
    blocks of rows that accumulate overlap counts against the rows not yet
    linked, and pairs below the bound of their sizes are dropped. A group too
    large for one task is cut into blocks, and every pair of blocks is taken.
@@ -18,6 +23,7 @@ transpose, and bounds on the sizes keep that product small:
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +42,16 @@ COUNTED_SHARE = 0.25
 #: N-grams of one block of a group, and overlap counts kept at once.
 BLOCK_NGRAMS = 2_000_000
 PRODUCT_CELLS = 4_000_000
+#: Rows that share an n-gram and are compared by their sketches. More are all tied.
+SKETCHED_ROWS = 10_000
+#: Bits of the shortest and the longest sketch, as powers of two.
+SKETCH_BITS = (8, 13)
 #: Size of the filter that tells which documents take part in the product.
 FILTER_BITS = 22
 
 _COUNTED = np.uint64(int(COUNTED_SHARE * 2**64))
 _ENTRY = np.dtype([("ngram", "<u8"), ("row", "<u8"), ("spare", "<i2")])
 _COUNT = np.dtype([("row", "<u8"), ("ngram", "<u8"), ("rows", "<u4"), ("spare", "<i2")])
-_PLACE = np.dtype([("ngram", "<u8"), ("row", "<u8")])
 
 
 def _rows(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -57,6 +66,54 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(values)))
 
 
+def sketches(hashes: np.ndarray, at: np.ndarray) -> list[bytes]:
+    """For each set of hashes, the parity of their number in each part of the hash
+    range. A larger set has more parts, twice as many at each step."""
+    steps = np.ceil(np.log2(np.maximum(np.diff(at), 1) * 0.75)).astype(np.int64)
+    bits = np.int64(1) << np.clip(steps, *SKETCH_BITS)
+    ends = np.cumsum(bits)
+    places = np.repeat(ends - bits, np.diff(at)) + (hashes & np.repeat(bits - 1, np.diff(at)).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(places, minlength=bits.sum()) & 1).astype(bool), bitorder="little").tobytes()
+    return [odd[(end - n) // 8:end // 8] for end, n in zip(ends.tolist(), bits.tolist())]
+
+
+def may_link(a: tuple[int, int, int, int], b: tuple[int, int, int, int], percent: int = SIMILARITY) -> bool:
+    """Whether two rows, given as name, size, sketch and its bits, can be similar
+    enough. Never false for rows that are."""
+    _, n, x, x_bits = a
+    _, m, y, y_bits = b
+    if 100 * n < percent * m or 100 * m < percent * n:
+        return False
+    while x_bits > y_bits:
+        x_bits //= 2
+        x = (x ^ (x >> x_bits)) & ((1 << x_bits) - 1)
+    while y_bits > x_bits:
+        y_bits //= 2
+        y = (y ^ (y >> y_bits)) & ((1 << y_bits) - 1)
+    return (100 + percent) * (x ^ y).bit_count() <= (100 - percent) * (n + m)
+
+
+def ties(rows: list[tuple[int, int, int, int]], percent: int = SIMILARITY) -> Iterator[tuple[int, int]]:
+    """Ties that connect all of ``rows`` that may link. Rows that are reached are not
+    compared again, so that a dense cluster costs one pass."""
+    if len(rows) > SKETCHED_ROWS:
+        yield from ((row[0], rows[0][0]) for row in rows[1:])
+        return
+    while len(rows) > 1:
+        reached, rows = [rows[0]], rows[1:]
+        for row in reached:
+            if not rows:
+                break
+            far = []
+            for other in rows:
+                if may_link(row, other, percent):
+                    reached.append(other)
+                    yield other[0], row[0]
+                else:
+                    far.append(other)
+            rows = far
+
+
 def linked(sizes: np.ndarray, columns: np.ndarray, at: np.ndarray, percent: int = SIMILARITY) -> np.ndarray:
     """For each row of a sparse matrix, the first row that links lead to.
 
@@ -118,7 +175,8 @@ def join(documents: DataFrame, percent: int = SIMILARITY, words: int = SHINGLE_W
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "t"):
             hashes, at = shingle_sets(*text_bytes(batch.column("t")), words)
-            yield pa.RecordBatch.from_arrays([batch.column("k"), pa.array(np.diff(at)), pa.array(_rows(hashes, at).view(np.int64))], ["k", "n", "row"])
+            yield pa.RecordBatch.from_arrays([batch.column("k"), pa.array(np.diff(at)), pa.array(_rows(hashes, at).view(np.int64)),
+                                              pa.array(sketches(hashes, at), pa.binary())], ["k", "n", "row", "sketch"])
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "t"):
@@ -153,20 +211,29 @@ def join(documents: DataFrame, percent: int = SIMILARITY, words: int = SHINGLE_W
         # The rarest are the counted n-grams that no other row has, then these.
         needed = np.where(found["spare"][starts] > 0, lengths, counted + found["spare"][starts])
         found = found[np.arange(len(found)) - np.repeat(starts, lengths) < np.repeat(needed, lengths)]
-        out = np.zeros(len(found), _PLACE)
-        out["ngram"], out["row"] = found["ngram"], found["row"]
-        yield pack(out, mix64(out["ngram"]), parts)
+        yield pa.RecordBatch.from_arrays([pa.array(found["ngram"].view(np.int64)), pa.array(found["row"].view(np.int64))], ["ngram", "row"])
 
-    def tie(found: np.ndarray) -> Iterator[pa.RecordBatch]:
-        found = np.sort(found)
-        starts, lengths = _runs(found["ngram"])
-        pairs = np.unique(np.column_stack([found["row"], np.repeat(found["row"][starts], lengths)]).view(np.int64), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(pairs[:, 0])), pa.array(np.ascontiguousarray(pairs[:, 1]))], ["a", "b"])
+    def tie(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> Iterator[tuple[int, int]]:
+            ngram, rows = None, []
+            for batch in batches:
+                for shared, row, n, sketch in zip(*(batch.column(c).to_pylist() for c in ("ngram", "row", "n", "sketch"))):
+                    if shared != ngram:
+                        yield from ties(rows, percent)
+                        ngram, rows = shared, []
+                    rows.append((row, n, int.from_bytes(sketch, "little"), 8 * len(sketch)))
+            yield from ties(rows, percent)
+
+        for some in batched(found(), 100_000):
+            pairs = np.unique(np.array(some, np.int64), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(pairs[:, 0])), pa.array(np.ascontiguousarray(pairs[:, 1]))], ["a", "b"])
 
-    sets = staged(docs.mapInArrow(members, "k long, n long, row long"))
+    sets = staged(docs.mapInArrow(members, "k long, n long, row long, sketch binary"))
     counts = exchange(docs.mapInArrow(entries, PACKED), _ENTRY, parts, count)
-    places = exchange(counts, _COUNT, parts, select)
-    groups = connected(exchange(places, _PLACE, parts, tie, "a long, b long"))
+    places = exchange(counts, _COUNT, parts, select, "ngram long, row long")
+    known = sets.filter("n > 0").select("row", "n", "sketch").dropDuplicates(["row"])
+    shared = places.join(known.hint("merge"), "row").repartition(parts, "ngram").sortWithinPartitions("ngram")
+    groups = connected(shared.mapInArrow(tie, "a long, b long"))
 
     # A bit for each hash of a row that has a group: its size is fixed.
     bit = F.shiftrightunsigned("node", 64 - FILTER_BITS)

@@ -71,6 +71,21 @@ def test_jaccard_join_finds_every_link(documents, rows):
     assert sorted(map(tuple, ngram_join.join(documents).collect())) == want
 
 
+def test_sketches_part_rows_that_share_an_ngram_by_chance():
+    rng = np.random.default_rng(3)
+    sets = []
+    for size in (1, 4, 5, 40, 300, 345, 900, 20000):
+        own = rng.integers(1, 2**63, size, np.uint64)
+        # Each set has one hash in common with all, and a copy at the edge of what links.
+        sets += [np.unique(np.append(own, np.uint64(7))), np.unique(np.append(own[size // 6:], np.uint64(7)))]
+    at = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    rows = [(i, len(s), int.from_bytes(x, "little"), 8 * len(x)) for i, (s, x) in enumerate(zip(sets, ngram_join.sketches(np.concatenate(sets), at)))]
+    links = {(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets) if a < b and 100 * len(np.intersect1d(x, y)) >= 80 * len(np.union1d(x, y))}
+    assert len(links) >= 7 and all(ngram_join.may_link(rows[a], rows[b]) and ngram_join.may_link(rows[b], rows[a]) for a, b in links)
+    large = [r for r in rows if 30 < r[1] < 1000]
+    assert {tuple(sorted(t)) for t in ngram_join.ties(large)} <= {t for t in links}
+
+
 @pytest.mark.parametrize("words", range(7))
 def test_a_lone_text_of_few_words_has_shingles(words):
     data, offsets = buffers.text_bytes(pa.array([" ".join("abcdefg"[:words])]))
