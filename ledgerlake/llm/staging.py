@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
-from ledgerlake.session import scratch_path
-
+from ledgerlake.session import staged
 
-def staged(df: DataFrame) -> DataFrame:
-    """Write a table once and read it back: its lineage ends there, each row is
-    computed once, and a lost executor costs no more than its own tasks."""
-    path = scratch_path(df.sparkSession, f"stage-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["free_name", "staged"]
 
 
 def free_name(df: DataFrame, name: str) -> str:
