@@ -20,8 +20,8 @@ from ledgerlake.plans.feeds import sheet_spec
 from ledgerlake.plans.reading import drop_all_null, read_feed
 from ledgerlake.plans.rebuild import JOBS, load_order, loaded_rows
 from ledgerlake.plans.store import table_path, write_overwrite
-from ledgerlake.session import ensure_checkpoint_dir
-from ledgerlake.sources.archive import Inputs, unit_of_path
+from ledgerlake.session import ensure_checkpoint_dir, staged
+from ledgerlake.sources.archive import Inputs, by_feed, unit_of_path
 
 AMOUNT = "decimal(38,2)"
 VOUCHER_FEEDS = ("fact_inventory_inward", "fact_inventory_outward", "fact_cashflow", "fact_accounts_receivable", "fact_accounts_payable")
@@ -50,11 +50,12 @@ def lost_vouchers(inputs: Inputs, root: str) -> DataFrame:
     unit and day, and each day has few loads.
     """
     ensure_checkpoint_dir(inputs.spark)
+    inputs = by_feed(inputs)
     order = load_order(inputs).checkpoint()
     lines, losses = [], []
     for feed in VOUCHER_FEEDS:
         table = sheet_spec(feed).table
-        rows = delivered(inputs, feed, order).checkpoint()
+        rows = staged(delivered(inputs, feed, order))
         ranges = rows.groupBy("unit_code", "_batch_id", "turn").agg(F.min("Posting_Date").alias("range_start"), F.max("Posting_Date").alias("range_end"))
         days = (ranges.filter("range_start IS NOT NULL")
                 .select("unit_code", F.explode(F.sequence("range_start", "range_end")).alias("Posting_Date"),
@@ -95,7 +96,7 @@ def receivables_aging(inputs: Inputs, as_of: dt.date) -> DataFrame:
     so a customer with many lines is no large group.
     """
     ensure_checkpoint_dir(inputs.spark)
-    rows = last_delivered(delivered(inputs, "fact_accounts_receivable", load_order(inputs).checkpoint()).checkpoint()).filter(F.col("Posting_Date") <= F.lit(as_of))
+    rows = last_delivered(staged(delivered(inputs, "fact_accounts_receivable", load_order(inputs).checkpoint()))).filter(F.col("Posting_Date") <= F.lit(as_of))
     code = clean_code(F.col("Partner_Code"))
     zero = F.lit(0).cast(AMOUNT)
 
@@ -130,7 +131,7 @@ def sales_margin(inputs: Inputs) -> DataFrame:
     order = load_order(inputs).checkpoint()
     product = clean_code(F.col("Product_Code")).alias("product")
     zero, keys = F.lit(0.0), ["unit_code", "product", "month"]
-    sales = last_delivered(delivered(inputs, "fact_inventory_outward", order).checkpoint())
+    sales = last_delivered(staged(delivered(inputs, "fact_inventory_outward", order)))
     revenue = F.col("Outward_Value") * F.coalesce("Exchange_Rate", F.lit(1.0))
     sold = sales.groupBy("unit_code", product, F.trunc("Posting_Date", "month").alias("month")).agg(
         F.sum(F.coalesce("Outward_Quantity", zero)).alias("quantity"), F.sum(F.coalesce(revenue, zero)).alias("revenue"))

@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import datetime as dt
 
-from grids import inputs, registry_row, sheet
+import pytest
+from grids import GRID_SCHEMA, REGISTRY_SCHEMA, inputs, registry_row, sheet
 
-from ledgerlake.plans import rebuild
+from ledgerlake.plans import histories, rebuild
 from ledgerlake.plans.feeds import sheet_spec
+from ledgerlake.sources.archive import FrameInputs
 
 DAY = dt.datetime(2026, 1, 5)
 FEED = "fact_cashflow"
 
 
+class WholeArchive(FrameInputs):
+    """An archive that no single feed may be read from."""
+
+    def rows_of(self, file_id: str):
+        raise AssertionError(f"the job of {file_id} reads the whole archive")
+
+
 def _ledger() -> list[tuple]:
     """One line, made up for the test."""
     spec = sheet_spec(FEED)
@@ -20,6 +29,15 @@ def _ledger() -> list[tuple]:
     return sheet("a", [[f.source for f in spec.fields], [line.get(f.column) for f in spec.fields]], start=spec.header_row)
 
 
+@pytest.mark.parametrize("job", [
+    lambda i, root: histories.lost_vouchers(i, root),
+], ids=["lost_vouchers"])
+def test_jobs_of_many_feeds_read_the_archive_once(spark, tmp_path, job):
+    whole = WholeArchive(spark, sheet_rows=spark.createDataFrame(_ledger(), GRID_SCHEMA),
+                         batches=spark.createDataFrame([registry_row(FEED, "a", DAY)], REGISTRY_SCHEMA))
+    job(whole, str(tmp_path)).collect()
+
+
 def test_loaded_rows_are_stored_as_parquet(spark):
     given = inputs(spark, _ledger(), [registry_row(FEED, "a", DAY)])
     rows = rebuild.loaded_rows(given, FEED, rebuild.load_order(given))
