@@ -19,7 +19,7 @@ from ledgerlake.plans.feeds import sheet_spec
 from ledgerlake.plans.rebuild import PARTNER_FEEDS, load_order, loaded_rows
 from ledgerlake.plans.store import table_path, write_overwrite
 from ledgerlake.session import ensure_checkpoint_dir
-from ledgerlake.sources.archive import Inputs
+from ledgerlake.sources.archive import Inputs, by_feed
 
 Tables = Callable[[str], DataFrame]
 
@@ -44,6 +44,7 @@ def loaded_tables(inputs: Inputs) -> Tables:
     """Each feed's table after loading all good batches in order. Products also
     tell where in their list they stand (``sheet_index``, ``row_no``)."""
     ensure_checkpoint_dir(inputs.spark)
+    inputs = by_feed(inputs)
     order = load_order(inputs).checkpoint()
 
     def table(feed: str) -> DataFrame:
