@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from grids import GRID_SCHEMA, REGISTRY_SCHEMA, inputs, registry_row, sheet
 
-from ledgerlake.plans import combined, histories, rebuild
+from ledgerlake.plans import combined, histories, rebuild, validation
 from ledgerlake.plans.feeds import sheet_spec
 from ledgerlake.sources.archive import FrameInputs
 
@@ -30,9 +30,10 @@ def _ledger() -> list[tuple]:
 
 
 @pytest.mark.parametrize("job", [
+    lambda i, root: validation.dry_run_profile(i, [FEED]),
     lambda i, root: histories.lost_vouchers(i, root),
     lambda i, root: combined.loaded_tables(i)(FEED),
-], ids=["lost_vouchers", "loaded_tables"])
+], ids=["dry_run_profile", "lost_vouchers", "loaded_tables"])
 def test_jobs_of_many_feeds_read_the_archive_once(spark, tmp_path, job):
     whole = WholeArchive(spark, sheet_rows=spark.createDataFrame(_ledger(), GRID_SCHEMA),
                          batches=spark.createDataFrame([registry_row(FEED, "a", DAY)], REGISTRY_SCHEMA))
