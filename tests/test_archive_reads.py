@@ -31,9 +31,10 @@ def _ledger() -> list[tuple]:
 
 @pytest.mark.parametrize("job", [
     lambda i, root: validation.dry_run_profile(i, [FEED]),
+    lambda i, root: validation.check_constraints(i, [FEED]),
     lambda i, root: histories.lost_vouchers(i, root),
     lambda i, root: combined.loaded_tables(i)(FEED),
-], ids=["dry_run_profile", "lost_vouchers", "loaded_tables"])
+], ids=["dry_run_profile", "check_constraints", "lost_vouchers", "loaded_tables"])
 def test_jobs_of_many_feeds_read_the_archive_once(spark, tmp_path, job):
     whole = WholeArchive(spark, sheet_rows=spark.createDataFrame(_ledger(), GRID_SCHEMA),
                          batches=spark.createDataFrame([registry_row(FEED, "a", DAY)], REGISTRY_SCHEMA))
