@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 from grids import GRID_SCHEMA, REGISTRY_SCHEMA, inputs, registry_row, sheet
 
-from ledgerlake.plans import combined, histories, rebuild, validation
+from ledgerlake.plans import combined, histories, ingest, rebuild, validation
 from ledgerlake.plans.feeds import sheet_spec
+from ledgerlake.plans.reading import read_feed
 from ledgerlake.sources.archive import FrameInputs
 
 DAY = dt.datetime(2026, 1, 5)
@@ -46,3 +47,20 @@ def test_loaded_rows_are_stored_as_parquet(spark):
     rows = rebuild.loaded_rows(given, FEED, rebuild.load_order(given))
     assert rows.count() == 1
     assert any(f.endswith(".parquet") for f in rows.inputFiles())
+
+
+def test_headers_are_not_sent_to_every_task(spark):
+    rows = read_feed(inputs(spark, _ledger(), [registry_row(FEED, "a", DAY)]), FEED)
+    assert rows.count() == 1
+    assert "ShuffledHashJoin" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_run_keeps_the_latest_loaded_batch_of_each_unit_and_feed(spark):
+    def batch(n: int, **more) -> tuple:
+        return registry_row(FEED, f"b{n}", DAY + dt.timedelta(n), n=n, **more)
+
+    old = spark.createDataFrame([batch(1), batch(2), batch(3, status="failed"), batch(4, unit="DV0002")], REGISTRY_SCHEMA)
+    new = spark.createDataFrame([batch(5, status="uploaded")], REGISTRY_SCHEMA)
+    grid = spark.createDataFrame(_ledger(), GRID_SCHEMA).selectExpr("*", f"'{FEED}' AS file_id")
+    kept = ingest._run_inputs(spark, grid, new, old).batches
+    assert sorted((r["batch_id"], r["status"]) for r in kept.collect()) == [("b2", "loaded"), ("b4", "loaded"), ("b5", "loaded")]
