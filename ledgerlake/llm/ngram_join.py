@@ -42,8 +42,8 @@ COUNTED_SHARE = 0.25
 #: N-grams of one block of a group, and overlap counts kept at once.
 BLOCK_NGRAMS = 2_000_000
 PRODUCT_CELLS = 4_000_000
-#: Rows that share an n-gram and are compared by their sketches. More are all tied.
-SKETCHED_ROWS = 10_000
+#: Rows that share an n-gram from which on their sketches are compared as arrays.
+MANY_ROWS = 48
 #: Bits of the shortest and the longest sketch, as powers of two.
 SKETCH_BITS = (8, 13)
 #: Size of the filter that tells which documents take part in the product.
@@ -96,8 +96,8 @@ def may_link(a: tuple[int, int, int, int], b: tuple[int, int, int, int], percent
 def ties(rows: list[tuple[int, int, int, int]], percent: int = SIMILARITY) -> Iterator[tuple[int, int]]:
     """Ties that connect all of ``rows`` that may link. Rows that are reached are not
     compared again, so that a dense cluster costs one pass."""
-    if len(rows) > SKETCHED_ROWS:
-        yield from ((row[0], rows[0][0]) for row in rows[1:])
+    if len(rows) >= MANY_ROWS:
+        yield from _ties_of_many(rows, percent)
         return
     while len(rows) > 1:
         reached, rows = [rows[0]], rows[1:]
@@ -114,6 +114,45 @@ def ties(rows: list[tuple[int, int, int, int]], percent: int = SIMILARITY) -> It
             rows = far
 
 
+def _ties_of_many(rows: list[tuple[int, int, int, int]], percent: int) -> Iterator[tuple[int, int]]:
+    """``ties`` that compares a row with all others of a fitting size at once."""
+    rows = sorted(rows, key=lambda row: (row[3], row[1]))
+    size = np.array([row[1] for row in rows])
+    starts, lengths = _runs(np.array([row[3] for row in rows]))
+    spans = [(a, a + n, rows[a][3] // 64) for a, n in zip(starts.tolist(), lengths.tolist())]
+    # The sketches of each length, and folded to those of shorter ones when needed.
+    folded = {(a, width): np.frombuffer(b"".join(row[2].to_bytes(8 * width, "little") for row in rows[a:b]), "<u8").reshape(-1, width)
+              for a, b, width in spans}
+
+    def sketch(a: int, width: int, wanted: int) -> np.ndarray:
+        if (a, wanted) not in folded:
+            wider = sketch(a, width, 2 * wanted)
+            folded[a, wanted] = wider[:, :wanted] ^ wider[:, wanted:]
+        return folded[a, wanted]
+
+    free = np.ones(len(rows), bool)
+    for own_a, own_b, own_width in spans:
+        for seed in range(own_a, own_b):
+            if not free[seed]:
+                continue
+            free[seed] = False
+            reached = [(seed, own_a, own_width)]
+            for row, first, width in reached:
+                n = int(size[row])
+                for a, b, other in spans:
+                    low = a + int(np.searchsorted(size[a:b], -(-percent * n // 100), "left"))
+                    high = a + int(np.searchsorted(size[a:b], 100 * n // percent, "right"))
+                    near = low + np.flatnonzero(free[low:high])
+                    if not len(near):
+                        continue
+                    both = min(width, other)
+                    apart = np.bitwise_count(sketch(a, other, both)[near - a] ^ sketch(first, width, both)[row - first]).sum(1, np.int64)
+                    near = near[(100 + percent) * apart <= (100 - percent) * (n + size[near])]
+                    free[near] = False
+                    reached += [(i, a, other) for i in near.tolist()]
+                    yield from ((rows[i][0], rows[row][0]) for i in near.tolist())
+
+
 def linked(sizes: np.ndarray, columns: np.ndarray, at: np.ndarray, percent: int = SIMILARITY) -> np.ndarray:
     """For each row of a sparse matrix, the first row that links lead to.
 

@@ -86,6 +86,37 @@ def test_sketches_part_rows_that_share_an_ngram_by_chance():
     assert {tuple(sorted(t)) for t in ngram_join.ties(large)} <= {t for t in links}
 
 
+def _sketched(sets: list[np.ndarray]) -> list[tuple[int, int, int, int]]:
+    found = ngram_join.sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    return [(i, len(s), int.from_bytes(x, "little"), 8 * len(x)) for i, (s, x) in enumerate(zip(sets, found))]
+
+
+def test_a_frequent_ngram_alone_ties_no_rows():
+    rng = np.random.default_rng(4)
+    assert not list(ngram_join.ties(_sketched([rng.integers(1, 2**63, n, np.uint64) for n in rng.integers(80, 400, 10_100)])))
+
+
+@pytest.mark.parametrize("percent", [80, 30])
+def test_many_rows_are_tied_like_few(monkeypatch, percent):
+    rng = np.random.default_rng(5)
+    sets = []
+    for size in (3, 40, 190, 345, 700, 1400, 12000):
+        own = rng.integers(1, 2**63, size, np.uint64)
+        sets += [own[size * i // 25:] for i in range(12)]
+    rows = _sketched([sets[i] for i in rng.permutation(len(sets))])
+
+    def groups() -> set[frozenset[int]]:
+        group = {row[0]: {row[0]} for row in rows}
+        for a, b in ngram_join.ties(rows, percent):
+            group[a] |= group[b]
+            group.update(dict.fromkeys(group[a], group[a]))
+        return {frozenset(g) for g in group.values()}
+
+    many = groups()
+    monkeypatch.setattr(ngram_join, "MANY_ROWS", len(rows) + 1)
+    assert groups() == many and 1 < len(many) < len(rows)
+
+
 @pytest.mark.parametrize("words", range(7))
 def test_a_lone_text_of_few_words_has_shingles(words):
     data, offsets = buffers.text_bytes(pa.array([" ".join("abcdefg"[:words])]))
