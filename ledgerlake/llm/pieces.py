@@ -136,16 +136,19 @@ def encode(documents: DataFrame, model_file: str, text: str = "text", key: str =
     A null text has null ids, an empty one none."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = vocabulary(model_file)
+        own, known = vocabulary(model_file), {}
         for batch in slices(batches, "t", BATCH_BYTES):
             words, ends, texts = [], [0], batch.column("t").to_pylist()
             for value in texts:
                 if value:
                     words += _WORD.findall(" " + value)
                 ends.append(len(words))
-            distinct = sorted(set(words))
-            found = own.encode_words(distinct)
-            place = {w: i for i, w in enumerate(distinct)}
+            place = dict.fromkeys(words)
+            fresh = sorted(place.keys() - known.keys())
+            # Many words of a batch are in the next one too.
+            known = {w: known[w] for w in place.keys() & known.keys()} | dict(zip(fresh, own.encode_words(fresh)))
+            found = list(known.values())
+            place.update(zip(known, range(len(known))))
             which = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             flat = np.fromiter((i for ids in found for i in ids), np.int32, sizes.sum())

@@ -284,6 +284,21 @@ def test_quality_of_unseen_texts(spark, documents, rows):
     assert quality.score(documents, model, into="q").filter("q between 0 and 1").count() == len(rows)
 
 
+def test_words_known_from_earlier_batches_keep_their_pieces(spark, vocabulary):
+    rng = random.Random(6)
+    usual = [_words(rng, 1) for _ in range(40)]
+    texts = [" ".join(rng.choices(usual, k=30)) + " " + _words(rng, 5) for _ in range(30)]
+    model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "3")
+    try:
+        encoded = pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), vocabulary).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert {r["doc_id"]: r["ids"] for r in encoded} == {i: model.encode(t) for i, t in enumerate(texts)}
+
+
 def test_empty_tables_give_empty_results(spark, vocabulary):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int")
