@@ -93,3 +93,10 @@ def test_rollback_replays_the_batch_of_the_date(spark):
     got = ingest.rollback_to_date(inputs(spark, rows, registry), dt.date(2026, 3, 31), feeds).collect()
     assert {r["file_id"]: (r["result"], r["batch_id"], r["rows_loaded"]) for r in got} == {
         feeds[0]: ("success", "old", 1), feeds[1]: ("error", "undated", 0), feeds[2]: ("not_found", None, 0)}
+
+
+def test_rows_are_not_shuffled_to_leave_out_replaced_ones(spark):
+    rows = spark.createDataFrame([("DV1", "a", 1, DAY), ("DV1", "b", 2, DAY)], "unit_code string, _batch_id string, turn int, day date")
+    left = rebuild.remaining(rows, REPLACE_RANGE, "day")
+    assert [r["_batch_id"] for r in left.collect()] == ["b"]
+    assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
