@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import indicator_code
 from ledgerlake.operators.grid import two_row_names
-from ledgerlake.plans import dimensions, landing
+from ledgerlake.plans import dimensions, landing, ledgers, reading
 from ledgerlake.plans.feeds import sheet_spec
 
 T0 = dt.datetime(2026, 6, 5, 1, 0, 0)
@@ -59,3 +59,13 @@ def test_file_bytes_are_hashed_before_any_shuffle(spark):
     plan = landing.changed_files(files, registry)._jdf.queryExecution().executedPlan().toString()
     above = plan.split("Exchange")[0]
     assert "content" not in above
+
+
+def test_more_rows_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(reading, "ROWS_PER_TASK", 20)
+    batches = [f"b{n}" for n in range(60)]
+    grid = [r for b in batches for r in _list("fact_cashflow", b, [["x"] * len(sheet_spec("fact_cashflow").fields)] * 2)]
+    i = inputs(spark, grid, [registry_row("fact_cashflow", b, T0, n=n) for n, b in enumerate(batches)])
+    rows = ledgers.fact_cashflow(i).select("_batch_id", "ID", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r["_batch_id"], r["ID"]) for r in rows) == sorted((b, n) for b in batches for n in (1, 2))
+    assert len({r["task"] for r in rows}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
