@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.plans import registry
 from ledgerlake.plans.feeds import sheet_spec
-from ledgerlake.plans.rebuild import target_tables
+from ledgerlake.plans.rebuild import DATE_COLUMNS, JOBS, date_bounds, load_order, target_tables
 from ledgerlake.plans.store import table_exists, table_path
-from ledgerlake.sources.archive import FrameInputs, Inputs
+from ledgerlake.session import staged
+from ledgerlake.sources.archive import FrameInputs, Inputs, StagedInputs, by_feed
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,42 @@ SOURCES = {
 BOOKMARKS = "extract_bookmarks.parquet"
 
 
+class DueInputs(Inputs):
+    """The inputs without those batches of dated tables that have nothing to do with
+    the days to be extracted: they neither hold rows of these days nor replace any.
+    ``windows`` has ``source, unit_code, start_date, end_date``."""
+
+    def __init__(self, inputs: Inputs, windows: DataFrame):
+        super().__init__(inputs.spark, inputs.data_dir)
+        self._inputs = inputs
+        self._windows = windows
+
+    def table(self, name: str) -> DataFrame:
+        return getattr(self._inputs, name)
+
+    def _due(self, inputs: Inputs, order: DataFrame, feed: str, source: str) -> DataFrame:
+        """The batches of a feed whose months touch those of their unit's window."""
+        date = DATE_COLUMNS[feed]
+        rows = JOBS[feed](inputs).select("_batch_id", date).join(order, "_batch_id")
+        windows = self._windows.filter(F.col("source") == source).select("unit_code", "start_date", "end_date")
+        touches = (F.trunc("_lo", "month") <= F.col("end_date")) & (F.last_day("_hi") >= F.trunc("start_date", "month"))
+        return date_bounds(rows, date).join(windows, "unit_code").filter(touches).select(F.col("_batch_id").alias("batch_id")).distinct()
+
+    def by_feed(self) -> StagedInputs:
+        whole = by_feed(self._inputs)
+        order, batches = staged(load_order(whole)), whole.batches
+        for source, feeds in SOURCES.items():
+            for feed in filter(DATE_COLUMNS.get, feeds):
+                try:
+                    due = self._due(whole, order, feed, source).checkpoint()
+                except Exception:  # its table fails too, or is built from all batches
+                    log.exception("the dates of %s could not be read", feed)
+                    continue
+                own = F.col("file_id") == feed
+                batches = batches.filter(~own).unionByName(batches.filter(own).join(due, "batch_id", "left_semi"))
+        return whole.with_batches(batches.checkpoint())
+
+
 def stored_bookmarks(inputs: Inputs, root: str) -> DataFrame:
     """The bookmarks of ``inputs`` as the extracts under ``root`` have moved them."""
     first = inputs.extract_bookmarks.withColumn("moved", F.lit(0))
@@ -73,7 +110,7 @@ def extract_new_rows(inputs: Inputs, root: str, today: dt.date, clock: dt.dateti
     ready = windows.filter("status = 'ok'")
     due = {r["source"] for r in ready.select("source").distinct().collect()}
     counts, failed = spark.createDataFrame([], "bookmark_key string, rows bigint, target_table string"), set()
-    for table, date, rows in target_tables(inputs) if due else ():
+    for table, date, rows in target_tables(DueInputs(inputs, ready)) if due else ():
         source = tables.get(table)
         if source not in due:
             continue

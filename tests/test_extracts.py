@@ -80,3 +80,14 @@ def test_a_rollback_logs_every_sheet(spark, tmp_path):
         ("DV0001", "dim_account-0", "index_0", "Dim_Account", 0, "error", False)}
     stored = Inputs(spark, str(tmp_path))
     assert stored.load_log.count() == 3 and {r.status for r in stored.sheet_status.collect()} == {"loaded", "failed"}
+
+
+def test_only_batches_of_the_days_due_are_loaded(spark):
+    feed, dates = "fact_cashflow", {"old": "2026-01-05", "new": "2026-07-05", "none": "x"}
+    fields = sheet_spec(feed).fields
+    head = [["title"]] * (sheet_spec(feed).header_row - 1) + [[f.source for f in fields]]
+    grid = [r for batch, day in dates.items() for r in sheet(batch, head + [[day if f.column == "Posting_Date" else "1" for f in fields]])]
+    registry = [registry_row(f, b, CLOCK, n=n) for n, (f, b) in enumerate([*((feed, b) for b in dates), ("dim_bank", "list")])]
+    windows = spark.createDataFrame([("so_sach_ke_toan", "DV0001", dt.date(2026, 7, 1), TODAY)], "source string, unit_code string, start_date date, end_date date")
+    due = extracts.DueInputs(inputs(spark, grid, registry), windows).by_feed()
+    assert {r["batch_id"] for r in due.batches.collect()} == {"new", "list"}
